@@ -124,11 +124,18 @@ def top_climber_share(raw: DataFrame, k: int = 5) -> DataFrame:
                        share_pct(F.col("purchases"), total).alias("share_pct")).orderBy("climber_rank")
 
 
-def approx_daily_climbers(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct climbers per UTC day (HyperLogLog++, relative error ``rsd``)."""
+def approx_daily_climbers(raw: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct climbers per UTC day from a mergeable HLL sketch.
+
+    ``hll_sketch_agg`` keeps exact-ish coupon lists while a day has few
+    climbers and switches to 2^lg_config_k registers beyond that (relative
+    standard error about 1.04 / 2^(lg_config_k / 2), 0.4% at 16). The sketches
+    are combined map-side, so a busy day costs one small buffer per task.
+    """
     known = raw.where(F.col("Timestamp").isNotNull() & F.col("ClimberId").isNotNull())
-    return known.groupBy(utc_day("Timestamp").alias("day")).agg(
-        F.approx_count_distinct("ClimberId", rsd).cast("double").alias("climbers_estimate"))
+    sketches = known.groupBy(utc_day("Timestamp").alias("day")).agg(
+        F.hll_sketch_agg("ClimberId", lg_config_k).alias("_sketch"))
+    return sketches.select("day", F.hll_sketch_estimate("_sketch").cast("double").alias("climbers_estimate"))
 
 
 def purchases_transform(store_raw: DataFrame, web_raw: DataFrame, vendor_raw: DataFrame, store_dir: str,
