@@ -77,6 +77,7 @@ def run_checks(df: DataFrame, checks: Sequence[Check], table_name: str) -> DataF
 
 
 def union_checks(results: Sequence[DataFrame]) -> DataFrame:
+    """All check rows of several tables in one result."""
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

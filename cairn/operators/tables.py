@@ -97,3 +97,11 @@ def stack_tagged(frames: Mapping[str, DataFrame], tag_col: str) -> DataFrame:
     for other in items[1:]:
         out = out.unionByName(other)
     return out
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Appends frames with the same columns by name, keeping duplicates."""
+    out = frames[0]
+    for other in frames[1:]:
+        out = out.unionByName(other)
+    return out

@@ -274,15 +274,6 @@ def film_transform_checks(tables: dict[str, DataFrame]) -> DataFrame:
     return Q.union_checks([Q.run_checks(tables[name], checks, name) for name, checks in spec.items()])
 
 
-def film_load_checks(films: DataFrame, genres: DataFrame, languages: DataFrame) -> DataFrame:
-    """The 7 checks of the film load flow."""
-    return Q.union_checks([
-        Q.run_checks(films, [Q.count_greater_than(0), Q.not_null("original_title")], "films"),
-        Q.run_checks(genres, [Q.count_greater_than(0), Q.not_null("id"), Q.not_null("name")], "genres"),
-        Q.run_checks(languages, [Q.count_greater_than(0), Q.not_null("english")], "languages"),
-    ])
-
-
 def film_transform(films: DataFrame, genres: DataFrame, languages: DataFrame, store_dir: str,
                    seed: int = DEFAULT_SEED, model: Model | None = None) -> DataFrame:
     """The film transform flow: builds and stores its nine tables, then reports every check.
@@ -428,18 +419,3 @@ def distinct_language_total_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def report_headline_figures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_headline_figures(*_raw(spark, tables_dir))
-
-
-def film_transform_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Runs the transform flow once the load checks of its raw tables pass.
-
-    The gate evaluates the seven load checks (a few rows) and refuses to start
-    on any failure, as the flow only runs after a successful load.
-    """
-    from cairn.session import fresh_dir
-
-    films, genres, languages = _raw(spark, tables_dir)
-    failed = film_load_checks(films, genres, languages).where(~F.col("passed")).collect()
-    if failed:
-        raise RuntimeError(f"film load checks failed: {[(r.table_name, r.check_name) for r in failed]}")
-    return film_transform(films, genres, languages, store_dir or fresh_dir(spark, "film_transform"))

@@ -28,17 +28,31 @@ CSV_OPTIONS = {
 FORMATS = {".csv": "csv", ".parquet": "parquet", ".pq": "parquet", ".json": "json", ".orc": "orc"}
 
 
+# Read in place of a quoted empty field, so that ``""`` (an empty string) and an
+# unquoted empty field (NULL) stay apart; it is turned back into ``''`` after the scan.
+EMPTY_MARKER = "\u0000"
+
+
+def keep_empty_strings(df: DataFrame) -> DataFrame:
+    """Turns the empty-field marker of a CSV scan back into ``''`` in every string column."""
+    fixed = {f.name: F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name))
+             for f in df.schema.fields if f.dataType.simpleString() == "string"}
+    return df.withColumns(fixed) if fixed else df
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = True,
              **options) -> DataFrame:
     """CSV with a header; quoted fields may hold commas, doubled quotes and newlines.
 
-    Multi-line files cannot be split across tasks; pass ``multi_line=False`` for
-    large single-line files. Without a schema the types are inferred.
+    NULL (an unquoted empty field) and ``''`` (a quoted empty field) stay
+    distinct and values are not trimmed. Multi-line files cannot be split
+    across tasks; pass ``multi_line=False`` for large single-line files.
+    Without a schema the types are inferred.
     """
-    opts = {**CSV_OPTIONS, "multiLine": str(multi_line).lower(), **options}
+    opts = {**CSV_OPTIONS, "multiLine": str(multi_line).lower(), "emptyValue": EMPTY_MARKER, **options}
     reader = spark.read.options(**opts)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    return reader.csv(path)
+    return keep_empty_strings(reader.csv(path))
 
 
 def format_of(path: str) -> str:
@@ -60,13 +74,16 @@ def read_partitioned(spark: SparkSession, prefix: str, include: str, fmt: str =
                      schema: StructType | str | None = None, **options) -> DataFrame:
     """Reads the files under ``prefix`` that match ``include``, keeping partition columns."""
     base = prefix if prefix.endswith("/") else posixpath.dirname(prefix)
-    opts = {**(CSV_OPTIONS if fmt == "csv" else {}), **options, "basePath": base}
+    csv = fmt == "csv"
+    opts = {**(CSV_OPTIONS if csv else {}), **({"emptyValue": EMPTY_MARKER} if csv else {}), **options,
+            "basePath": base}
     reader = spark.read.format(fmt).options(**opts)
     if schema is not None:
         reader = reader.schema(schema)
-    elif fmt == "csv":
+    elif csv:
         reader = reader.option("inferSchema", "true")
-    return reader.load(prefix + include)
+    df = reader.load(prefix + include)
+    return keep_empty_strings(df) if csv else df
 
 
 def read_from_root(spark: SparkSession, root: str, path: str, schema: StructType | str | None = None) -> DataFrame:
