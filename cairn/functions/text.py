@@ -53,6 +53,11 @@ def _two_sentence_summary(texts: pd.Series) -> pd.Series:
 
 def extractive_summary(c) -> Column:
     """Two-sentence extractive summary of a text column (Arrow-batched)."""
+    from pyspark.sql import SparkSession
+
+    from cairn.session import ship_package
+
+    ship_package(SparkSession.active())
     return _two_sentence_summary(F.col(c) if isinstance(c, str) else c)
 
 

@@ -12,13 +12,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cairn.functions.text import extractive_summary
 from cairn.operators.aggregates import string_agg_all, string_agg_ordered
 from cairn.operators.ranking import sample_per_group
+from cairn.session import ship_package
 
 Model = Callable[[pd.Series], pd.Series]
 
@@ -28,6 +29,7 @@ def summary_column(text: Column | str, model: Model | None = None, prompt: str |
     col = F.col(text) if isinstance(text, str) else text
     if model is None:
         return extractive_summary(col)
+    ship_package(SparkSession.active())
 
     @F.pandas_udf(StringType())
     def _model(texts: pd.Series) -> pd.Series:

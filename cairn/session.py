@@ -67,3 +67,30 @@ def fresh_dir(spark: SparkSession, prefix: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a folder of tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable by the Python workers of every executor.
+
+    Python UDFs of this package are pickled by reference, so executors must
+    import ``cairn``. The package folder is zipped once per application and
+    handed to ``addPyFile``, which distributes it with the job.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="cairn-py-"), "cairn.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _shipped.add(sc.applicationId)
