@@ -148,6 +148,25 @@ UNION ALL SELECT 'languages', (SELECT count(DISTINCT l.english) FROM languages l
 UNION ALL SELECT 'top_genre_all_time_films', (SELECT max(t) FROM (SELECT sum(film_count) AS t FROM ranked
                                                                    GROUP BY genre_name))::BIGINT"""
 
+# Two most representative sentences per overview, by word frequency within the overview.
+EXTRACTIVE_OVERVIEW_SUMMARY = r"""WITH f AS (SELECT row_number() OVER () AS rid, id, overview FROM films),
+s AS (SELECT rid, list_filter(list_transform(regexp_extract_all(overview, '[^.!?\n]+[.!?]?'),
+                                             lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')),
+                              lambda x: x <> '') AS sents
+      FROM f),
+w AS (SELECT rid, lower(unnest(regexp_extract_all(overview, '\p{L}{4,}'))) AS word FROM f),
+wc AS (SELECT rid, word, count(*) AS c FROM w GROUP BY rid, word),
+se AS (SELECT rid, unnest(sents) AS sent, unnest(generate_series(1, len(sents))) AS pos FROM s),
+sw AS (SELECT rid, pos, lower(unnest(regexp_extract_all(sent, '\p{L}{4,}'))) AS word FROM se),
+sc AS (SELECT sw.rid, sw.pos, sum(wc.c) AS score FROM sw JOIN wc ON sw.rid = wc.rid AND sw.word = wc.word
+       GROUP BY sw.rid, sw.pos),
+ranked AS (SELECT se.rid, se.pos, se.sent,
+                  row_number() OVER (PARTITION BY se.rid ORDER BY coalesce(sc.score, 0) DESC, se.pos) AS r
+           FROM se LEFT JOIN sc ON sc.rid = se.rid AND sc.pos = se.pos),
+best AS (SELECT rid, string_agg(sent, ' ' ORDER BY pos) AS summary FROM ranked WHERE r <= 2 GROUP BY rid)
+SELECT f.id, CASE WHEN f.overview IS NULL THEN NULL ELSE coalesce(best.summary, '') END AS overview_summary
+FROM f LEFT JOIN best ON best.rid = f.rid"""
+
 ORACLES = {
     "map_genres": MAP_GENRES,
     "mapped_passthrough": MAPPED_PASSTHROUGH,
@@ -168,4 +187,5 @@ ORACLES = {
     "language_share": LANGUAGE_SHARE,
     "distinct_language_total": DISTINCT_LANGUAGE_TOTAL,
     "report_headline_figures": REPORT_HEADLINE_FIGURES,
+    "extractive_overview_summary": EXTRACTIVE_OVERVIEW_SUMMARY,
 }
