@@ -3,8 +3,8 @@
 Release dates arrive as free text. A value counts as a date only when, with
 outer white space removed, it reads ``Y-M-D`` with a four-digit year and a one-
 or two-digit month and day that name a real calendar day. ``try_cast`` alone is
-too lenient (it accepts ``2019`` and ``2019-03-07 10:00``), so the text is first
-matched against that shape.
+too lenient (it accepts ``2019`` and ``2019-03-07 10:00``), so one regular
+expression picks out text of that shape (empty otherwise) and only that is cast.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 YMD_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+# The same shape with optional outer white space; group 1 is the date text.
+PADDED_YMD_PATTERN = r"^\s*([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})\s*$"
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -27,8 +29,7 @@ def trim_space(c) -> Column:
 
 def parse_ymd_date(c) -> Column:
     """Text to a date when it is a real ``Y-M-D`` calendar day, else NULL."""
-    text = trim_space(c)
-    return F.when(text.rlike(YMD_PATTERN), text.try_cast("date"))
+    return F.regexp_extract(_col(c), PADDED_YMD_PATTERN, 1).try_cast("date")
 
 
 def decade(date_col) -> Column:

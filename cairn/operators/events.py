@@ -39,16 +39,26 @@ def match_events(events: DataFrame, rules: DataFrame, type_col: str = "type", fl
     return events.join(small, cond, "inner").drop("_type", "_flow")
 
 
-def flow_runs(events: DataFrame, id_col: str = "event_id", type_col: str = "type", event_col: str = "event") -> DataFrame:
-    """Distinct run events (success or error) with a known flow, with their status."""
+def flow_runs(events: DataFrame, type_col: str = "type", event_col: str = "event") -> DataFrame:
+    """Run events (success or error) with a known flow and their status.
+
+    Repeat deliveries are not removed here: ``previous_status`` and
+    ``failure_streaks`` drop them after their one shuffle by (flow, day), where
+    the copies of an event (identical rows) meet anyway.
+    """
     status = F.when(F.col(type_col) == "FlowRunSuccess", "success").when(F.col(type_col) == "FlowRunError", "error")
-    return (with_flow(events.dropDuplicates([id_col]), event_col)
-            .withColumn("status", status)
+    return (with_flow(events, event_col).withColumn("status", status)
             .where(F.col("status").isNotNull() & F.col("flow").isNotNull()))
 
 
-def _day_slices(runs: DataFrame, key: str, ts_col: str) -> DataFrame:
-    return runs.withColumn("_day", utc_day(ts_col))
+def _day_slices(runs: DataFrame, key: str, ts_col: str, dedup: bool = True) -> DataFrame:
+    """Runs hash-partitioned by (key, UTC day), repeat deliveries removed.
+
+    The slice window, the per-day summary and the de-duplication all need
+    rows clustered by (key, day), so they share this one shuffle.
+    """
+    sliced = runs.withColumn("_day", utc_day(ts_col)).repartition(key, "_day")
+    return sliced.distinct() if dedup else sliced
 
 
 def previous_status(runs: DataFrame, key: str, ts_col: str, id_col: str, status_col: str,

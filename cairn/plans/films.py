@@ -101,10 +101,11 @@ def top_popular_films(films: DataFrame) -> DataFrame:
 
     Ordered by popularity (NULL last), ties by id; repeated rows take separate ranks.
     """
-    dated = dated_films(films).withColumn("century", label_ranges(F.year("release_date"), CENTURIES))
+    dated = (dated_films(films).where(F.year("release_date").between(CENTURIES[0][1], CENTURIES[-1][2]))
+             .withColumn("century", label_ranges(F.year("release_date"), CENTURIES)))
     order = [F.col("popularity").desc_nulls_last(), F.col("id").asc(), F.col("title").asc_nulls_last(),
              F.col("overview").asc_nulls_last()]
-    best = top_n_per_group(dated.where(F.col("century").isNotNull()), ["century"], order, 10, "film_rank")
+    best = top_n_per_group(dated, ["century"], order, 10, "film_rank")
     return (best.select("title", "overview", "century", F.col("film_rank").cast("int"))
             .orderBy("century", "film_rank"))
 
@@ -233,27 +234,29 @@ def distinct_language_total(films: DataFrame, languages: DataFrame) -> DataFrame
 def report_headline_figures(films: DataFrame, genres: DataFrame, languages: DataFrame) -> DataFrame:
     """The report's headline numbers as ``(figure, value)`` rows.
 
-    The year and decade figures share one grouping-sets scan of the films.
+    The year and decade figures come from one grouping-sets aggregate of the
+    films, ranked per type with a window over its few hundred rows.
     """
-    trends = period_counts(dated_films(films), "release_date")
-    order = [F.col("count").desc(), F.col("period").asc()]
-    dated = trends.where(F.col("type") == "year").agg(F.sum("count").cast("bigint").alias("v")).select(
-        F.lit("dated_films").alias("figure"), F.col("v").alias("value"))
-    peaks = []
-    for kind in ("decade", "year"):
-        best = top_k(trends.where(F.col("type") == kind), order, 1, "_r")
-        peaks.append(best.select(F.inline(F.array(
-            F.struct(F.lit(f"largest_{kind}").alias("figure"), F.col("period").cast("bigint").alias("value")),
-            F.struct(F.lit(f"largest_{kind}_films").alias("figure"), F.col("count").cast("bigint").alias("value"))))))
+    trends = period_counts(dated_films(films), "release_date").where(F.col("type").isin("year", "decade"))
+    per_type = Window.partitionBy("type")
+    ranked = (trends.withColumn("_r", F.row_number().over(per_type.orderBy(F.col("count").desc(), "period")))
+              .withColumn("_total", F.sum("count").over(per_type)).where(F.col("_r") == 1))
+
+    def figure(name, value):
+        return F.struct(name.alias("figure"), value.cast("bigint").alias("value"))
+
+    label = F.concat(F.lit("largest_"), F.col("type"))
+    peaks = ranked.select(F.inline(F.filter(F.array(
+        figure(label, F.col("period")),
+        figure(F.concat(label, F.lit("_films")), F.col("count")),
+        F.when(F.col("type") == "year", figure(F.lit("dated_films"), F.col("_total")))),
+        lambda x: x.isNotNull())))
     langs = distinct_language_total(films, languages).select(F.lit("languages").alias("figure"),
                                                              F.col("languages").alias("value"))
-    ranked = genres_by_decade(map_genres(films, genres))
-    top = top_categories(ranked, "genre_name", "film_count", 1, "total", "_r").select(
+    ranked_genres = genres_by_decade(map_genres(films, genres))
+    top = top_categories(ranked_genres, "genre_name", "film_count", 1, "total", "_r").select(
         F.lit("top_genre_all_time_films").alias("figure"), F.col("total").cast("bigint").alias("value"))
-    out = dated
-    for part in [*peaks, langs, top]:
-        out = out.unionByName(part)
-    return out
+    return peaks.unionByName(langs).unionByName(top)
 
 
 # --- checks -------------------------------------------------------------------------------------
