@@ -98,3 +98,31 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     return (columns.join(F.broadcast(count), "table_name")
             .select("table_name", "column_name", "position", "data_type", "row_count",
                     (F.col("row_count") == 0).alias("is_empty"), "name_clash"))
+
+
+def report(checks: DataFrame) -> list:
+    """Collects check rows (one per check) and logs the failed ones."""
+    import logging
+
+    rows = checks.collect()
+    log = logging.getLogger("cairn.checks")
+    for r in rows:
+        if not r.passed:
+            log.warning("check failed: %s %s %s observed=%s", r.table_name, r.check_name, r.column_name, r.observed)
+    return rows
+
+
+def store_checked(df: DataFrame, path: str, checks: Sequence[Check], table_name: str,
+                  order_by: Sequence[str] | None = None) -> DataFrame:
+    """Stores a table, evaluates its checks on the stored copy (one scan), keeps the check
+    rows beside it as ``<path>_checks``, logs failures and returns the stored table.
+
+    Failed checks are reported and never remove rows.
+    """
+    from cairn.sources.tables import materialize
+
+    stored = materialize(df, path)
+    results = run_checks(stored, checks, table_name)
+    results.write.mode("overwrite").parquet(f"{path}_checks")
+    report(df.sparkSession.read.parquet(f"{path}_checks"))
+    return stored.orderBy(*order_by) if order_by else stored

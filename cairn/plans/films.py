@@ -261,20 +261,23 @@ def report_headline_figures(films: DataFrame, genres: DataFrame, languages: Data
 
 # --- checks -------------------------------------------------------------------------------------
 
+# The checks of each stored table of the film transform flow.
+CHECKS = {
+    "map_genres": [Q.not_null("overview"), Q.not_null("release_date"), Q.not_empty("original_title"),
+                   Q.count_greater_than(0)],
+    "genres_by_decade": [Q.not_null("decade"), Q.not_null("genre_name"), Q.count_greater_than(0)],
+    "top_genre_by_decade": [Q.not_null("decade"), Q.not_null("genre_rank"), Q.less_than_or_equal("genre_rank", 1),
+                            Q.count_greater_than(0)],
+    "top_popular_films": [Q.not_null("title"), Q.less_than_or_equal("film_rank", 10), Q.count_greater_than(0)],
+    "release_trends": [Q.count_greater_than(0)],
+    "themes_by_decade": [Q.not_null("decade"), Q.not_null("decade_themes_summary")],
+    "theme_evolution": [Q.not_null("overall_theme_evolution_summary")],
+}
+
+
 def film_transform_checks(tables: dict[str, DataFrame]) -> DataFrame:
     """The 18 checks of the film transform flow over its stored tables."""
-    spec = {
-        "map_genres": [Q.not_null("overview"), Q.not_null("release_date"), Q.not_empty("original_title"),
-                       Q.count_greater_than(0)],
-        "genres_by_decade": [Q.not_null("decade"), Q.not_null("genre_name"), Q.count_greater_than(0)],
-        "top_genre_by_decade": [Q.not_null("decade"), Q.not_null("genre_rank"),
-                                Q.less_than_or_equal("genre_rank", 1), Q.count_greater_than(0)],
-        "top_popular_films": [Q.not_null("title"), Q.less_than_or_equal("film_rank", 10), Q.count_greater_than(0)],
-        "release_trends": [Q.count_greater_than(0)],
-        "themes_by_decade": [Q.not_null("decade"), Q.not_null("decade_themes_summary")],
-        "theme_evolution": [Q.not_null("overall_theme_evolution_summary")],
-    }
-    return Q.union_checks([Q.run_checks(tables[name], checks, name) for name, checks in spec.items()])
+    return Q.union_checks([Q.run_checks(tables[name], checks, name) for name, checks in CHECKS.items()])
 
 
 def film_transform(films: DataFrame, genres: DataFrame, languages: DataFrame, store_dir: str,
@@ -310,21 +313,39 @@ def _raw(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, Da
     return read_films(spark, tables_dir), read_genres(spark, tables_dir), read_languages(spark, tables_dir)
 
 
+def _ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    films, genres, _ = _raw(spark, tables_dir)
+    return genres_by_decade(map_genres(films, genres))
+
+
 def map_genres_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the mapped films and checks overview and date present, title not empty, rows present."""
+    from cairn.session import fresh_dir
+
     films, genres, _ = _raw(spark, tables_dir)
-    return map_genres(films, genres)
+    return Q.store_checked(map_genres(films, genres), fresh_dir(spark, "map_genres"), CHECKS["map_genres"],
+                           "map_genres")
 
 
 def genres_by_decade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return genres_by_decade(map_genres_job(spark, tables_dir))
+    from cairn.session import fresh_dir
+
+    return Q.store_checked(_ranked(spark, tables_dir), fresh_dir(spark, "genres_by_decade"),
+                           CHECKS["genres_by_decade"], "genres_by_decade", ["decade", "genre_rank"])
 
 
 def top_genre_by_decade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_genre_by_decade(genres_by_decade_job(spark, tables_dir))
+    from cairn.session import fresh_dir
+
+    return Q.store_checked(top_genre_by_decade(_ranked(spark, tables_dir)), fresh_dir(spark, "top_genre_by_decade"),
+                           CHECKS["top_genre_by_decade"], "top_genre_by_decade", ["decade"])
 
 
 def top_popular_films_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_popular_films(read_films(spark, tables_dir))
+    from cairn.session import fresh_dir
+
+    return Q.store_checked(top_popular_films(read_films(spark, tables_dir)), fresh_dir(spark, "top_popular_films"),
+                           CHECKS["top_popular_films"], "top_popular_films", ["century", "film_rank"])
 
 
 def language_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -333,7 +354,12 @@ def language_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def release_trends_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return release_trends(read_films(spark, tables_dir))
+    from cairn.session import fresh_dir
+
+    trends = release_trends(read_films(spark, tables_dir))
+    type_order = F.when(F.col("type") == "year", 0).when(F.col("type") == "decade", 1).otherwise(2)
+    return Q.store_checked(trends, fresh_dir(spark, "release_trends"), CHECKS["release_trends"],
+                           "release_trends", [type_order, "period"])
 
 
 def sample_films_per_decade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,11 +367,20 @@ def sample_films_per_decade_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def themes_by_decade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return themes_by_decade(read_films(spark, tables_dir))
+    from cairn.session import fresh_dir
+
+    return Q.store_checked(themes_by_decade(read_films(spark, tables_dir)), fresh_dir(spark, "themes_by_decade"),
+                           CHECKS["themes_by_decade"], "themes_by_decade", ["decade"])
 
 
 def theme_evolution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return theme_evolution(themes_by_decade(read_films(spark, tables_dir)))
+    from cairn.session import fresh_dir
+
+    store = fresh_dir(spark, "theme_evolution")
+    themes = Q.store_checked(themes_by_decade(read_films(spark, tables_dir)), f"{store}/themes_by_decade",
+                             CHECKS["themes_by_decade"], "themes_by_decade")
+    return Q.store_checked(theme_evolution(themes), f"{store}/theme_evolution", CHECKS["theme_evolution"],
+                           "theme_evolution")
 
 
 def summarize_film_themes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -367,7 +402,8 @@ def extractive_overview_summary_job(spark: SparkSession, tables_dir: str) -> Dat
 def mapped_passthrough_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cairn.session import fresh_dir
 
-    return mapped_passthrough(map_genres_job(spark, tables_dir), fresh_dir(spark, "mapped_passthrough"))
+    films, genres, _ = _raw(spark, tables_dir)
+    return mapped_passthrough(map_genres(films, genres), fresh_dir(spark, "mapped_passthrough"))
 
 
 def preview_films_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -380,7 +416,7 @@ def preview_films_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def genre_share_by_decade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return genre_share_by_decade(genres_by_decade_job(spark, tables_dir))
+    return genre_share_by_decade(_ranked(spark, tables_dir))
 
 
 def films_by_era_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -396,15 +432,15 @@ def decade_growth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def genre_decade_growth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return genre_decade_growth(genres_by_decade_job(spark, tables_dir))
+    return genre_decade_growth(_ranked(spark, tables_dir))
 
 
 def top_genre_decade_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_genre_decade_matrix(genres_by_decade_job(spark, tables_dir))
+    return top_genre_decade_matrix(_ranked(spark, tables_dir))
 
 
 def top_genres_all_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_genres_all_time(genres_by_decade_job(spark, tables_dir))
+    return top_genres_all_time(_ranked(spark, tables_dir))
 
 
 def top_languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

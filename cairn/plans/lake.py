@@ -171,7 +171,8 @@ def film_transform_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_films_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    films, _ = load_films(spark, table_path(tables_dir, "films"), fresh_dir(spark, "films"))
+    films, checks = load_films(spark, table_path(tables_dir, "films"), fresh_dir(spark, "films"))
+    Q.report(checks)
     return films
 
 

@@ -151,13 +151,18 @@ def purchases_transform(store_raw: DataFrame, web_raw: DataFrame, vendor_raw: Da
 # --- jobs over a folder of raw tables -------------------------------------------------------------
 
 def clean_store_purchases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stored, _ = clean_store_purchases(read_channel(spark, tables_dir, "store"),
-                                      fresh_dir(spark, "clean_store_purchases"))
+    """Cleans and stores store purchases, reporting the timestamp check."""
+    stored, checks = clean_store_purchases(read_channel(spark, tables_dir, "store"),
+                                           fresh_dir(spark, "clean_store_purchases"))
+    Q.report(checks)
     return stored
 
 
 def clean_web_purchases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stored, _ = clean_web_purchases(read_channel(spark, tables_dir, "web"), fresh_dir(spark, "clean_web_purchases"))
+    """Cleans web purchases into day folders, reporting the timestamp check."""
+    stored, checks = clean_web_purchases(read_channel(spark, tables_dir, "web"),
+                                         fresh_dir(spark, "clean_web_purchases"))
+    Q.report(checks)
     return stored
 
 
@@ -165,9 +170,12 @@ def clean_vendor_purchases_job(spark: SparkSession, tables_dir: str) -> DataFram
     return clean_vendor_purchases(read_channel(spark, tables_dir, "vendor"))
 
 
-def union_purchases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def union_purchases_job(spark: SparkSession, tables_dir: str, expected_rows: int = EXPECTED_UNION_ROWS) -> DataFrame:
+    """Stores the union of the cleaned channels and reports its row-count check."""
     cleaned = {ch: clean(read_channel(spark, tables_dir, ch)) for ch in CHANNELS}
-    return union_purchases(cleaned["store"], cleaned["web"], cleaned["vendor"])
+    union = union_purchases(cleaned["store"], cleaned["web"], cleaned["vendor"])
+    return Q.store_checked(union, fresh_dir(spark, "union_purchases"), [Q.count_equal(expected_rows)],
+                           "union_purchases")
 
 
 def daily_purchases_by_channel_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.dates import utc_day
 from cairn.operators.events import default_rules, match_events, run_transitions, with_flow
+from cairn.operators.quality import not_null, report, run_checks
 from cairn.operators.tables import normalize_names, union_all
 from cairn.plans.lake import CHECKED_FEEDS, FEEDBACK_SCHEMA, PURCHASE_SCHEMAS, SOCIAL_SCHEMA
 from cairn.streaming.ingest import (file_stream, foreach_batch, ingest_new_files, merge_days, read_if_exists,
@@ -55,7 +56,9 @@ def stream_web_purchases_by_day(spark: SparkSession, landing: str, target: str,
         merge_days(_clean_with_day(batch), target, "timestamp")
 
     foreach_batch(spark, file_stream(spark, landing, PURCHASE_SCHEMAS["web"]), checkpoint, handle)
-    return spark.read.parquet(target).drop("day")
+    stored = spark.read.parquet(target).drop("day")
+    report(run_checks(stored, [not_null("timestamp")], "stream_web_purchases_by_day"))
+    return stored
 
 
 def stream_daily_purchase_counts(spark: SparkSession, landings: dict[str, str], store_dir: str) -> DataFrame:

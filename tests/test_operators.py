@@ -243,3 +243,14 @@ def test_utc_day_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert local == dt.date(2025, 1, 1)
     assert df.select(utc_day("ts")).first()[0] == dt.date(2025, 1, 1)
+
+
+def test_store_checked_reports_without_removing_rows(spark, caplog):
+    path = fresh_dir(spark, "checked")
+    df = spark.createDataFrame([(None,), ("a",), ("a",)], "x string")
+    with caplog.at_level("WARNING", logger="cairn.checks"):
+        stored = Q.store_checked(df, path, [Q.not_null("x"), Q.count_greater_than(0)], "t")
+    assert sorted(r.x or "" for r in stored.collect()) == ["", "a", "a"]
+    checks = {r.check_name: (r.observed, r.passed) for r in spark.read.parquet(f"{path}_checks").collect()}
+    assert checks == {"not_null": (1, False), "count_greater_than": (3, True)}
+    assert "not_null" in caplog.text
