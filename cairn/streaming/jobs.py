@@ -157,30 +157,54 @@ def stream_run_triggers(spark: SparkSession, landing: str, target: str, checkpoi
 def stream_run_status_transitions(spark: SparkSession, landing: str, store_dir: str) -> DataFrame:
     """Keeps run labels current as run events arrive, late events included.
 
-    Distinct runs are kept in a day-partitioned table. A batch whose earliest
-    run falls on day d relabels every run from day d on, seeded with each
-    flow's last run before d, and replaces those days of the label table.
+    Distinct runs are kept in a day-partitioned table, and a small table keeps
+    the last run of each (flow, day). A batch whose earliest run falls on day d
+    relabels every run from day d on, seeded with each flow's last run before
+    d (read from the small table), and replaces those days of the label table.
     """
-    runs_path, labels_path = f"{store_dir}/runs", f"{store_dir}/labels"
+    runs_path, labels_path, last_path = f"{store_dir}/runs", f"{store_dir}/labels", f"{store_dir}/last_of_day"
     status = F.when(F.col("type") == "FlowRunSuccess", "success").when(F.col("type") == "FlowRunError", "error")
+    last_run = F.max_by(F.struct("event_id", "ts", "status"), F.struct("ts", "event_id"))
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        runs = (with_flow(batch.dropDuplicates(["event_id"])).withColumn("status", status)
+        runs = (with_flow(batch).withColumn("status", status)
                 .where(F.col("status").isNotNull() & F.col("flow").isNotNull())
-                .select("event_id", "flow", "ts", "status").withColumn("day", utc_day("ts")))
+                .select("event_id", "flow", "ts", "status").distinct().withColumn("day", utc_day("ts")))
         first = runs.agg(F.min("day")).first()[0]
         if first is None:
             return
         merge_days(runs, runs_path, "ts")
-        stored = spark.read.parquet(runs_path)
-        recent = stored.where(F.col("day") >= F.lit(first))
-        seed = (stored.where(F.col("day") < F.lit(first)).groupBy("flow")
-                .agg(F.max_by(F.struct("event_id", "ts", "status", "day"), F.struct("ts", "event_id")).alias("r"))
-                .select("flow", "r.*").withColumn("_seed", F.lit(True)))
-        labelled = run_transitions(recent.withColumn("_seed", F.lit(False)).unionByName(seed))
+        recent = spark.read.parquet(runs_path).where(F.col("day") >= F.lit(first))
+        summary = read_if_exists(spark, last_path)
+        seed = None
+        if summary is not None:
+            seed = (summary.where(F.col("day") < F.lit(first)).groupBy("flow")
+                    .agg(F.max_by("r", F.struct("r.ts", "r.event_id")).alias("r"))
+                    .select("flow", "r.*").withColumn("day", utc_day("ts")).withColumn("_seed", F.lit(True)))
+        pieces = recent.withColumn("_seed", F.lit(False))
+        labelled = run_transitions(pieces.unionByName(seed) if seed is not None else pieces)
         (labelled.where(~F.col("_seed")).drop("_seed").checkpoint()
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(labels_path))
+        fresh = recent.groupBy("flow", "day").agg(last_run.alias("r"))
+        kept = summary.where(F.col("day") < F.lit(first)) if summary is not None else None
+        (kept.unionByName(fresh) if kept is not None else fresh).checkpoint().write.mode("overwrite").parquet(last_path)
 
     foreach_batch(spark, file_stream(spark, landing, FLOW_RUNS_SCHEMA), f"{store_dir}/_progress", handle)
     return spark.read.parquet(labels_path).select("event_id", "flow", "ts", "status", "previous_status", "transition")
 
+
+def start_hourly_refresh(spark: SparkSession, sources: dict[str, tuple[str, str]], store_dir: str,
+                         every: str = "1 hour") -> list:
+    """Starts one long-running stream per source that loads new files every ``every``.
+
+    Each shares its checkpoint with ``refresh_sources``, so the two can be
+    mixed: a scheduled one-off run and the long-running query never load a
+    file twice. Returns the running queries.
+    """
+    queries = []
+    for name, (landing, schema) in sources.items():
+        writer = (file_stream(spark, landing, schema).writeStream.format("parquet")
+                  .option("path", f"{store_dir}/{name}")
+                  .option("checkpointLocation", f"{store_dir}/_progress/{name}"))
+        queries.append(writer.trigger(processingTime=every).start())
+    return queries
