@@ -28,14 +28,19 @@ def _sort_fields(order_by: Sequence[str]) -> list[Column]:
     return fields
 
 
+def ordered_texts(value: str, order_by: Sequence[str]) -> Column:
+    """Aggregate: a group's values as a list in ``order_by`` order (NULLs last), NULL values kept."""
+    parts = F.array_sort(F.collect_list(F.struct(*_sort_fields(order_by), F.col(value).alias("_v"))))
+    return F.transform(parts, lambda p: p["_v"])
+
+
 def collect_ordered(df: DataFrame, keys: Sequence[str], value: str, order_by: Sequence[str], alias: str) -> DataFrame:
     """The values of each group as a list in ``order_by`` order (NULLs last), NULL values kept.
 
     A plain ``collect_list`` drops NULLs and has no order, so values travel in
     a struct together with their sort keys.
     """
-    parts = F.array_sort(F.collect_list(F.struct(*_sort_fields(order_by), F.col(value).alias("_v"))))
-    return df.groupBy(*keys).agg(F.transform(parts, lambda p: p["_v"]).alias(alias))
+    return df.groupBy(*keys).agg(ordered_texts(value, order_by).alias(alias))
 
 
 def string_agg_ordered(df: DataFrame, keys: Sequence[str], column: str, sep: str, order_by: Sequence[str],

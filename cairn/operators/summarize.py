@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cairn.functions.text import extractive_summary
-from cairn.operators.aggregates import string_agg_all, string_agg_ordered
+from cairn.operators.aggregates import ordered_texts, string_agg_all
 from cairn.operators.ranking import sample_per_group
 from cairn.session import ship_package
 
@@ -62,11 +62,10 @@ def summarize_groups(df: DataFrame, keys: Sequence[str], text_col: str, order_by
     sampled = sample_per_group(df, keys, n, seed, sample_cols)
     if summarize_each:
         sampled = sampled.withColumn(text_col, summary_column(text_col, model))
-    sized = sampled.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
-    joined = string_agg_ordered(sampled, keys, text_col, sep, order_by, "_text")
-    summary = summary_column(F.left(F.col("_text"), F.lit(max_chars)), model)
-    return (joined.join(sized, list(keys)).select(*keys, F.coalesce(summary, F.lit("")).alias(out_col),
-                                                 F.col(count_col).cast("bigint")))
+    grouped = sampled.groupBy(*keys).agg(ordered_texts(text_col, order_by).alias("_texts"),
+                                         F.count(F.lit(1)).cast("bigint").alias(count_col))
+    text = F.left(F.array_join("_texts", sep), F.lit(max_chars))
+    return grouped.select(*keys, F.coalesce(summary_column(text, model), F.lit("")).alias(out_col), count_col)
 
 
 def summarize_all(df: DataFrame, text_col: str, order_by: Sequence[str], out_col: str, sep: str = " ",
