@@ -64,3 +64,11 @@ def test_partitioned_reads_prune_folders(spark):
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan
     assert pruned.count() == 10 and set(df.columns) >= {"year", "month", "day"}
+
+
+def test_theme_summaries_run_only_on_sampled_rows(spark, data_root):
+    plan = plan_of(films.themes_by_decade(films.read_films(spark, os.path.join(data_root, "sf0.01"))))
+    lines = plan.splitlines()
+    python = [i for i, line in enumerate(lines) if "ArrowEvalPython" in line]
+    limit = [i for i, line in enumerate(lines) if "_sample_rank" in line and "Filter" in line]
+    assert python and limit and max(python) < min(limit)
