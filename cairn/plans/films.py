@@ -25,7 +25,7 @@ from cairn.operators.tables import conform_schema
 from cairn.operators.trends import (count_by_range, distinct_total, label_ranges, peak_periods, period_growth,
                                     share_pct, top_categories, top_category_series)
 from cairn.session import table_path
-from cairn.sources.tables import materialize
+from cairn.sources.tables import materialize, materialize_many
 
 MAPPED_SCHEMA = StructType([
     StructField("overview", StringType()),
@@ -285,25 +285,21 @@ def film_transform(films: DataFrame, genres: DataFrame, languages: DataFrame, st
     """The film transform flow: builds and stores its nine tables, then reports every check.
 
     Each table is written once under ``store_dir`` and later steps read the
-    stored copy, so no table is computed twice.
+    stored copy, so no table is computed twice. Tables that need only the raw
+    tables, or only the same earlier table, are written as concurrent jobs.
     """
-    def store(name: str, df: DataFrame) -> DataFrame:
-        return materialize(df, f"{store_dir}/{name}")
-
-    mapped = store("map_genres", map_genres(films, genres))
-    ranked = store("genres_by_decade", genres_by_decade(mapped))
-    themes = store("themes_by_decade", themes_by_decade(films, seed, model))
-    tables = {
-        "map_genres": mapped,
-        "genres_by_decade": ranked,
-        "top_genre_by_decade": store("top_genre_by_decade", top_genre_by_decade(ranked)),
-        "top_popular_films": store("top_popular_films", top_popular_films(films)),
-        "language_counts": store("language_counts", language_counts(films, languages)),
-        "release_trends": store("release_trends", release_trends(films)),
-        "themes_by_decade": themes,
-        "theme_evolution": store("theme_evolution", theme_evolution(themes, model)),
-        "mapped_passthrough": store("mapped_passthrough", mapped),
-    }
+    def store(**tables: DataFrame) -> dict[str, DataFrame]:
+        return materialize_many({name: (df, f"{store_dir}/{name}") for name, df in tables.items()})
+
+    first = store(map_genres=map_genres(films, genres), themes_by_decade=themes_by_decade(films, seed, model),
+                  top_popular_films=top_popular_films(films), language_counts=language_counts(films, languages),
+                  release_trends=release_trends(films))
+    mapped, themes = first["map_genres"], first["themes_by_decade"]
+    second = store(genres_by_decade=genres_by_decade(mapped), theme_evolution=theme_evolution(themes, model),
+                   mapped_passthrough=mapped)
+    third = store(top_genre_by_decade=top_genre_by_decade(second["genres_by_decade"]))
+    stored = {**first, **second, **third}
+    tables = {name: stored[name] for name in CHECKS}
     return film_transform_checks(tables)
 
 

@@ -14,6 +14,7 @@ run-event table; the transform flows start only after such an event.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from cairn.operators.events import with_flow
 from cairn.operators.tables import normalize_names, union_all
 from cairn.session import fresh_dir, table_path
 from cairn.sources.files import read_auto, read_csv, read_partitioned, with_lineage
-from cairn.sources.tables import materialize
+from cairn.sources.tables import materialize, materialize_many
 
 FILMS_SCHEMA = ("id bigint, title string, original_title string, original_language string, overview string, "
                 "release_date string, popularity double, genre_ids string")
@@ -109,37 +110,45 @@ def latest_run_succeeded(spark: SparkSession, events_path: str, flow: str) -> bo
 
 # --- film load flow ---------------------------------------------------------------------------
 
-def _load_file(spark: SparkSession, path: str, schema: str, store_path: str) -> DataFrame:
-    return materialize(read_auto(spark, path, schema), store_path)
+FILM_FILE_SCHEMAS = {"films": FILMS_SCHEMA, "genres": GENRES_SCHEMA, "languages": LANGUAGES_SCHEMA}
+FILM_LOAD_CHECKS = {
+    "films": [Q.count_greater_than(0), Q.not_null("original_title")],
+    "genres": [Q.count_greater_than(0), Q.not_null("id"), Q.not_null("name")],
+    "languages": [Q.count_greater_than(0), Q.not_null("english")],
+}
+
+
+def _load_file(spark: SparkSession, name: str, path: str, store_path: str) -> tuple[DataFrame, DataFrame]:
+    stored = materialize(read_auto(spark, path, FILM_FILE_SCHEMAS[name]), store_path)
+    return stored, Q.run_checks(stored, FILM_LOAD_CHECKS[name], name)
 
 
 def load_films(spark: SparkSession, path: str, store_path: str) -> tuple[DataFrame, DataFrame]:
     """Reads the films catalogue with its column types and stores it unchanged; returns table and checks."""
-    films = _load_file(spark, path, FILMS_SCHEMA, store_path)
-    return films, Q.run_checks(films, [Q.count_greater_than(0), Q.not_null("original_title")], "films")
+    return _load_file(spark, "films", path, store_path)
 
 
 def load_genres(spark: SparkSession, path: str, store_path: str) -> tuple[DataFrame, DataFrame]:
-    genres = _load_file(spark, path, GENRES_SCHEMA, store_path)
-    return genres, Q.run_checks(genres, [Q.count_greater_than(0), Q.not_null("id"), Q.not_null("name")], "genres")
+    return _load_file(spark, "genres", path, store_path)
 
 
 def load_languages(spark: SparkSession, path: str, store_path: str) -> tuple[DataFrame, DataFrame]:
-    languages = _load_file(spark, path, LANGUAGES_SCHEMA, store_path)
-    return languages, Q.run_checks(languages, [Q.count_greater_than(0), Q.not_null("english")], "languages")
+    return _load_file(spark, "languages", path, store_path)
 
 
 def film_extract_load(spark: SparkSession, films_path: str, genres_path: str, languages_path: str, store_dir: str,
                       events_path: str | None = None) -> DataFrame:
     """The film load flow: stores the three files as tables and reports the seven load checks.
 
-    Failed checks are reported, never hidden; the flow finishes and records its
-    run event when ``events_path`` is given.
+    The three files load as concurrent jobs. Failed checks are reported, never
+    hidden; the flow finishes and records its run event when ``events_path``
+    is given.
     """
-    _, films_checks = load_films(spark, films_path, f"{store_dir}/films")
-    _, genres_checks = load_genres(spark, genres_path, f"{store_dir}/genres")
-    _, languages_checks = load_languages(spark, languages_path, f"{store_dir}/languages")
-    checks = materialize(Q.union_checks([films_checks, genres_checks, languages_checks]), f"{store_dir}/_checks")
+    paths = {"films": films_path, "genres": genres_path, "languages": languages_path}
+    stored = materialize_many({name: (partial(read_auto, spark, path, FILM_FILE_SCHEMAS[name]),
+                                      f"{store_dir}/{name}") for name, path in paths.items()})
+    checks = Q.union_checks([Q.run_checks(stored[name], FILM_LOAD_CHECKS[name], name) for name in paths])
+    checks = materialize(checks, f"{store_dir}/_checks")
     if events_path:
         record_run(spark, events_path, "extract-load")
     return checks
@@ -178,65 +187,101 @@ def load_films_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- lake load flow ---------------------------------------------------------------------------
 
+def purchase_channel_rows(spark: SparkSession, lake_root: str, channel: str) -> DataFrame:
+    """The raw rows of one purchase channel, in its declared columns."""
+    return SOURCES[CHANNEL_TABLES[channel]].read(spark, lake_root).select(*_columns(PURCHASE_SCHEMAS[channel]))
+
+
+def channel_counts(stored: dict[str, DataFrame]) -> DataFrame:
+    """One row per channel with its row and NULL-time counts."""
+    return union_all([df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"),
+                             F.count_if(F.col("Timestamp").isNull()).cast("bigint").alias("null_timestamps"))
+                      .select(F.lit(channel).alias("channel"), "row_count", "null_timestamps")
+                      for channel, df in stored.items()])
+
+
 def load_purchase_channels(spark: SparkSession, lake_root: str, store_dir: str) -> DataFrame:
     """Stores each purchase channel unchanged; one row per channel with its row and NULL-time counts."""
-    parts = []
-    for channel, name in CHANNEL_TABLES.items():
-        raw = SOURCES[name].read(spark, lake_root).select(*_columns(PURCHASE_SCHEMAS[channel]))
-        stored = materialize(raw, f"{store_dir}/{name}")
-        parts.append(stored.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"),
-                                F.count_if(F.col("Timestamp").isNull()).cast("bigint").alias("null_timestamps"))
-                     .select(F.lit(channel).alias("channel"), "row_count", "null_timestamps"))
-    return union_all(parts)
+    stored = materialize_many({channel: (partial(purchase_channel_rows, spark, lake_root, channel),
+                                         f"{store_dir}/{name}") for channel, name in CHANNEL_TABLES.items()})
+    return channel_counts(stored)
+
+
+def feed_rows(spark: SparkSession, lake_root: str, feed: str) -> DataFrame:
+    return SOURCES[feed].read(spark, lake_root).select(*_columns(SOCIAL_SCHEMA))
+
+
+def feed_checks(stored: dict[str, DataFrame]) -> DataFrame:
+    """The id and time checks of the checked feeds."""
+    return Q.union_checks([Q.run_checks(stored[feed], [Q.not_null("id"), Q.not_null("timestamp")], feed)
+                           for feed in CHECKED_FEEDS])
 
 
 def load_social_feeds(spark: SparkSession, lake_root: str, store_dir: str) -> tuple[DataFrame, DataFrame]:
     """Stores one table per feed; returns all stored rows and the id and time checks of three feeds."""
-    stored = {feed: materialize(SOURCES[feed].read(spark, lake_root).select(*_columns(SOCIAL_SCHEMA)),
-                                f"{store_dir}/{feed}") for feed in FEEDS}
-    checks = Q.union_checks([Q.run_checks(stored[feed], [Q.not_null("id"), Q.not_null("timestamp")], feed)
-                             for feed in CHECKED_FEEDS])
-    return union_all(list(stored.values())), checks
+    stored = materialize_many({feed: (partial(feed_rows, spark, lake_root, feed), f"{store_dir}/{feed}")
+                               for feed in FEEDS})
+    return union_all([stored[feed] for feed in FEEDS]), feed_checks(stored)
+
+
+def climber_feedback_rows(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Climber feedback with the source file of each row and the time of the load."""
+    scan = SOURCES["feedback_climbers"].read(spark, lake_root)
+    return with_lineage(scan).select(*_columns(FEEDBACK_SCHEMA), "raw_uri", "ingested_at")
 
 
 def load_climber_feedback(spark: SparkSession, lake_root: str, store_path: str) -> DataFrame:
     """Stores climber feedback with the source file of each row and the time of the load."""
-    scan = SOURCES["feedback_climbers"].read(spark, lake_root)
-    lineage = with_lineage(scan).select(*_columns(FEEDBACK_SCHEMA), "raw_uri", "ingested_at")
-    return materialize(lineage, store_path)
+    return materialize(climber_feedback_rows(spark, lake_root), store_path)
+
+
+def website_feedback_rows(spark: SparkSession, lake_root: str) -> DataFrame:
+    return SOURCES["feedback_website"].read(spark, lake_root).select(*_columns(FEEDBACK_SCHEMA))
 
 
 def load_website_feedback(spark: SparkSession, lake_root: str, store_path: str) -> DataFrame:
-    rows = SOURCES["feedback_website"].read(spark, lake_root).select(*_columns(FEEDBACK_SCHEMA))
-    return materialize(rows, store_path)
+    return materialize(website_feedback_rows(spark, lake_root), store_path)
+
+
+def store_feedback_rows(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The CSV store feedback with the store and date taken from its folders."""
+    return SOURCES["feedback_stores"].read(spark, lake_root).select(*_columns(FEEDBACK_SCHEMA), "year", "month", "day")
 
 
 def load_store_feedback(spark: SparkSession, lake_root: str, store_path: str) -> DataFrame:
     """Stores the CSV store feedback with the store and date taken from its folders."""
-    rows = SOURCES["feedback_stores"].read(spark, lake_root).select(*_columns(FEEDBACK_SCHEMA), "year", "month", "day")
-    return materialize(rows, store_path)
+    return materialize(store_feedback_rows(spark, lake_root), store_path)
 
 
-def load_route_closures(spark: SparkSession, path: str, store_path: str) -> DataFrame:
-    """Reads the closure sheet, gives its columns snake_case names and reads its dates."""
+def route_closure_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The closure sheet with snake_case column names and its dates read."""
     sheet = normalize_names(read_csv(spark, path, ROUTE_CLOSURES_SCHEMA, multi_line=False))
     dated = sheet.withColumns({"start_date": parse_ymd_date("start_date"), "end_date": parse_ymd_date("end_date")})
-    return materialize(dated.select("route_id", "start_date", "end_date", "reason"), store_path)
+    return dated.select("route_id", "start_date", "end_date", "reason")
+
+
+def load_route_closures(spark: SparkSession, path: str, store_path: str) -> DataFrame:
+    """Reads the closure sheet, gives its columns snake_case names and reads its dates."""
+    return materialize(route_closure_rows(spark, path), store_path)
 
 
 def lake_extract_load(spark: SparkSession, lake_root: str, closures_path: str, store_dir: str,
                       events_path: str | None = None) -> DataFrame:
     """The hourly lake load flow: stores every source and reports the six social feed checks.
 
-    Records the flow's success in the run-event table so the transform flows can start.
+    The eleven sources are independent, so their writes run as concurrent
+    jobs. Records the flow's success in the run-event table so the transform
+    flows can start.
     """
-    load_purchase_channels(spark, lake_root, store_dir)
-    _, checks = load_social_feeds(spark, lake_root, store_dir)
-    load_climber_feedback(spark, lake_root, f"{store_dir}/feedback_climbers")
-    load_website_feedback(spark, lake_root, f"{store_dir}/feedback_website")
-    load_store_feedback(spark, lake_root, f"{store_dir}/feedback_stores")
-    load_route_closures(spark, closures_path, f"{store_dir}/route_closures")
-    stored_checks = materialize(checks, f"{store_dir}/_checks")
+    tables = {name: (partial(purchase_channel_rows, spark, lake_root, channel), f"{store_dir}/{name}")
+              for channel, name in CHANNEL_TABLES.items()}
+    tables.update({feed: (partial(feed_rows, spark, lake_root, feed), f"{store_dir}/{feed}") for feed in FEEDS})
+    tables["feedback_climbers"] = (partial(climber_feedback_rows, spark, lake_root), f"{store_dir}/feedback_climbers")
+    tables["feedback_website"] = (partial(website_feedback_rows, spark, lake_root), f"{store_dir}/feedback_website")
+    tables["feedback_stores"] = (partial(store_feedback_rows, spark, lake_root), f"{store_dir}/feedback_stores")
+    tables["route_closures"] = (partial(route_closure_rows, spark, closures_path), f"{store_dir}/route_closures")
+    stored = materialize_many(tables)
+    stored_checks = materialize(feed_checks(stored), f"{store_dir}/_checks")
     if events_path:
         record_run(spark, events_path, "extract-load")
     return stored_checks

@@ -8,6 +8,8 @@ in one folder per UTC day. All reports count cleaned (distinct) rows.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from cairn.operators.ranking import top_k
 from cairn.operators.tables import clean, union_aligned
 from cairn.operators.trends import share_pct
 from cairn.session import fresh_dir, table_path
-from cairn.sources.tables import materialize, write_time_partitioned
+from cairn.sources.tables import materialize, run_concurrently, write_time_partitioned
 
 CHANNELS = {"store": "store_purchases", "web": "web_purchases", "vendor": "vendor_purchases"}
 # Reference value of the union's row-count check; a parameter, since the tables grow.
@@ -140,10 +142,16 @@ def approx_daily_climbers(raw: DataFrame, lg_config_k: int = 16) -> DataFrame:
 
 def purchases_transform(store_raw: DataFrame, web_raw: DataFrame, vendor_raw: DataFrame, store_dir: str,
                         expected_rows: int = EXPECTED_UNION_ROWS) -> DataFrame:
-    """The purchase transform flow: clean and store the channels, union them, report the three checks."""
-    stores, store_check = clean_store_purchases(store_raw, f"{store_dir}/clean_store_purchases")
-    web, web_check = clean_web_purchases(web_raw, f"{store_dir}/clean_web_purchases")
-    vendors = materialize(clean_vendor_purchases(vendor_raw), f"{store_dir}/clean_vendor_purchases")
+    """The purchase transform flow: clean and store the channels, union them, report the three checks.
+
+    The three channels are cleaned as concurrent jobs; the union reads their stored copies.
+    """
+    cleaned = run_concurrently({
+        "store": partial(clean_store_purchases, store_raw, f"{store_dir}/clean_store_purchases"),
+        "web": partial(clean_web_purchases, web_raw, f"{store_dir}/clean_web_purchases"),
+        "vendor": partial(materialize, clean_vendor_purchases(vendor_raw), f"{store_dir}/clean_vendor_purchases"),
+    })
+    (stores, store_check), (web, web_check), vendors = cleaned["store"], cleaned["web"], cleaned["vendor"]
     union = materialize(union_purchases(stores, web, vendors), f"{store_dir}/union_purchases")
     return Q.union_checks([store_check, web_check, union_checks(union, expected_rows)])
 
