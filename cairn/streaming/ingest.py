@@ -31,10 +31,31 @@ def file_stream(spark: SparkSession, path: str, schema: StructType | str, fmt: s
 
 def run_until_caught_up(writer) -> None:
     """Starts a stream that processes everything available, then waits for it to stop."""
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    run_all_until_caught_up([writer])
+
+
+def run_all_until_caught_up(writers: list) -> None:
+    """Starts independent streams together, each processing everything available, and waits for all.
+
+    Their micro-batches share the cluster instead of queueing behind each
+    other. The first failure is raised once every stream has stopped.
+    """
+    queries = [writer.trigger(availableNow=True).start() for writer in writers]
+    for query in queries:
+        query.awaitTermination()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
+
+
+def ingest_writer(spark: SparkSession, source: str, schema: StructType | str, target: str, checkpoint: str,
+                  fmt: str = "parquet", lineage: bool = False, partition_by: list[str] | None = None):
+    """The not yet started stream that appends the rows of new files under ``source`` to ``target``."""
+    rows = file_stream(spark, source, schema, fmt)
+    if lineage:
+        rows = with_lineage(rows)
+    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", target)
+    return writer.partitionBy(*partition_by) if partition_by else writer
 
 
 def ingest_new_files(spark: SparkSession, source: str, schema: StructType | str, target: str, checkpoint: str,
@@ -45,13 +66,7 @@ def ingest_new_files(spark: SparkSession, source: str, schema: StructType | str,
     new files adds nothing and a restart neither loses nor doubles rows. With
     ``lineage`` each row also gets its file path and the run's start time.
     """
-    rows = file_stream(spark, source, schema, fmt)
-    if lineage:
-        rows = with_lineage(rows)
-    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", target)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    run_until_caught_up(writer)
+    run_until_caught_up(ingest_writer(spark, source, schema, target, checkpoint, fmt, lineage, partition_by))
     return spark.read.parquet(target)
 
 

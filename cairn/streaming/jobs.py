@@ -15,8 +15,8 @@ from cairn.operators.events import default_rules, match_events, run_transitions,
 from cairn.operators.quality import not_null, report, run_checks
 from cairn.operators.tables import normalize_names, union_all
 from cairn.plans.lake import CHECKED_FEEDS, FEEDBACK_SCHEMA, PURCHASE_SCHEMAS, SOCIAL_SCHEMA
-from cairn.streaming.ingest import (file_stream, foreach_batch, ingest_new_files, merge_days, read_if_exists,
-                                   run_until_caught_up)
+from cairn.streaming.ingest import (file_stream, foreach_batch, ingest_new_files, ingest_writer, merge_days,
+                                   read_if_exists, run_all_until_caught_up)
 
 FLOW_RUNS_SCHEMA = "event_id bigint, ts timestamp, type string, event string"
 
@@ -31,14 +31,14 @@ def refresh_sources(spark: SparkSession, sources: dict[str, tuple[str, str]], st
     """Loads the new files of each source (name -> (landing folder, schema)) into its table.
 
     Returns one row per source with the stored row count. Each source keeps
-    its own checkpoint, so its read progress survives stops and restarts.
+    its own checkpoint, so its read progress survives stops and restarts; the
+    sources' streams run side by side.
     """
-    counts = []
-    for name, (landing, schema) in sources.items():
-        stored = ingest_new_files(spark, landing, schema, f"{store_dir}/{name}", f"{store_dir}/_progress/{name}")
-        counts.append(stored.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-                      .select(F.lit(name).alias("source_name"), "row_count"))
-    return union_all(counts)
+    run_all_until_caught_up([ingest_writer(spark, landing, schema, f"{store_dir}/{name}",
+                                           f"{store_dir}/_progress/{name}")
+                             for name, (landing, schema) in sources.items()])
+    return union_all([spark.read.parquet(f"{store_dir}/{name}").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+                      .select(F.lit(name).alias("source_name"), "row_count") for name in sources])
 
 
 def _clean_with_day(batch: DataFrame) -> DataFrame:
@@ -99,12 +99,11 @@ def stream_feed_checks(spark: SparkSession, landing: str, store_dir: str) -> Dat
 
     Rows go to a feed-partitioned table through the exactly-once file sink;
     the counts are a streaming aggregate (three groups of state) whose full
-    result replaces the counts table after each batch.
+    result replaces the counts table after each batch. The two streams run side by side.
     """
     posts = file_stream(spark, landing, SOCIAL_SCHEMA)
-    ingest_writer = (posts.writeStream.format("parquet").option("path", f"{store_dir}/feeds")
-                     .option("checkpointLocation", f"{store_dir}/_progress/feeds").partitionBy("platform"))
-    run_until_caught_up(ingest_writer)
+    rows_writer = ingest_writer(spark, landing, SOCIAL_SCHEMA, f"{store_dir}/feeds", f"{store_dir}/_progress/feeds",
+                                partition_by=["platform"])
     counts = (posts.where(F.col("platform").isin(*CHECKED_FEEDS)).groupBy("platform").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("id").isNull()).alias("null_ids"),
         F.count_if(F.col("timestamp").isNull()).alias("null_timestamps")))
@@ -113,8 +112,9 @@ def stream_feed_checks(spark: SparkSession, landing: str, store_dir: str) -> Dat
     def replace(batch: DataFrame, _batch_id: int) -> None:
         batch.coalesce(1).write.mode("overwrite").parquet(counts_path)
 
-    run_until_caught_up(counts.writeStream.outputMode("complete")
-                        .option("checkpointLocation", f"{store_dir}/_progress/feed_checks").foreachBatch(replace))
+    counts_writer = (counts.writeStream.outputMode("complete")
+                     .option("checkpointLocation", f"{store_dir}/_progress/feed_checks").foreachBatch(replace))
+    run_all_until_caught_up([rows_writer, counts_writer])
     feeds = spark.createDataFrame([(f,) for f in CHECKED_FEEDS], "platform string")
     stored = read_if_exists(spark, counts_path)
     out = feeds.join(stored, "platform", "left") if stored is not None else feeds.select(
