@@ -34,6 +34,19 @@ def feedback_by_month(feedback: DataFrame) -> DataFrame:
         F.count_if(has_text("comment")).cast("bigint").alias("commented"))
 
 
+def store_feedback_ratings(feedback: DataFrame) -> DataFrame:
+    """Per store and UTC month of distinct store feedback: rows, rated rows (1-5), their mean
+    rating and how many gave each rating. Ratings outside 1-5 count as unrated."""
+    rating = F.col("rating")
+    rated = rating.between(1, 5)
+    rows = feedback.distinct().where(F.col("source") == "store")
+    return rows.groupBy("store_id", utc_month("timestamp").alias("month")).agg(
+        F.count(F.lit(1)).alias("feedback"),
+        F.count_if(rated).cast("bigint").alias("rated"),
+        F.avg(F.when(rated, rating)).alias("avg_rating"),
+        *[F.count_if(rating == r).cast("bigint").alias(f"rating_{r}") for r in range(1, 6)])
+
+
 def social_posts_by_platform_day(posts: DataFrame) -> DataFrame:
     """Distinct posts with a time per feed and UTC day."""
     rows = posts.distinct().where(F.col("timestamp").isNotNull())
@@ -53,6 +66,10 @@ def feedback_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feedback_by_month(read_feedback(spark, tables_dir))
 
 
+def store_feedback_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_feedback_ratings(read_feedback(spark, tables_dir))
+
+
 def social_posts_by_platform_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return social_posts_by_platform_day(read_social_posts(spark, tables_dir))
 
