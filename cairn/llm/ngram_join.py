@@ -109,11 +109,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int, work
 
 
 def _leaders(postings: DataFrame) -> DataFrame:
-    """For each text, the two texts that most often come first or last where it shares an n-gram."""
+    """For each text, at most two texts that come first or last at a third or more of its prefix."""
     best = Window.partitionBy("a").orderBy(F.desc("shared"), "b")
-    met = postings.select(F.col("rep").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a <> b")
-    return met.groupBy("a", "b").agg(F.count("*").alias("shared")).withColumn(
-        "place", F.row_number().over(best)).where("place <= 2").select(
+    met = postings.select(F.col("rep").alias("a"), "len", F.explode(F.array("first", "last")).alias("b")).where("a <> b")
+    return met.groupBy("a", "b").agg(F.count("*").alias("shared"), F.first("len").alias("len")).where(
+        "shared * 3 >= len").withColumn("place", F.row_number().over(best)).where("place <= 2").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import ngram_join, toxicity
+from cairn.llm import decontamination, mixing, ngram_join, sharding, toxicity
+from cairn.llm.storage import Workspace
 from cairn.session import table_path
 
 
@@ -31,3 +32,32 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents linked by shared runs of five words, with the smallest id of their component."""
     return ngram_join.link_documents(spark.read.parquet(table_path(tables_dir, "documents")))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words the mix takes of every document when the sources weigh 1, 2, 3, repeating."""
+    docs = spark.read.parquet(table_path(tables_dir, "documents"))
+    sizes = docs.select("doc_id", "source", mixing.word_count().alias("size"))
+    return mixing.plan_copies(sizes, mixing.cyclic_weights(docs)).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that stand in a run of ten words of a benchmark item."""
+    found = decontamination.find_contamination(
+        spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text"),
+        spark.read.parquet(table_path(tables_dir, "benchmark")))
+    n_hit = decontamination.hit_words("hits")
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard and slot of every document, read back from 40 written shards of equal length."""
+    docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
+    path = Workspace(spark, "shards").root
+    sharding.write_shards(sharding.shuffle_into_shards(docs, 40), path)
+    return spark.read.schema("doc_id long, text string, slot long, shard int").parquet(path).select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
