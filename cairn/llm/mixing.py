@@ -17,13 +17,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from cairn.llm.storage import Workspace
 from cairn.operators.lookup import bounded_broadcast
 from cairn.session import ship_package
 
 CHUNK_DOCS = 50_000  # documents rounded in one task
-WORD = r"[^\x20\x09-\x0D]+"
 
 
 def cyclic_weights(docs: DataFrame, cycle: int = 3) -> DataFrame:
@@ -138,14 +138,16 @@ def plan_copies(sizes: DataFrame, weights: DataFrame, max_copies: int = 3, seed:
                           (F.col("whole") + F.round("share")).cast("int").alias("copies"))
 
 
-def word_count(text: str = "text"):
-    """Words between blanks; 0 for NULL."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+@F.pandas_udf(LongType())
+def word_count(texts: pd.Series) -> pd.Series:
+    """Words between blanks of texts given as binary; 0 for NULL."""
+    return pd.Series([len(t.split()) if t else 0 for t in texts], dtype="int64")
 
 
 def mix(docs: DataFrame, weights: DataFrame, max_copies: int = 3, seed: int = 5) -> DataFrame:
     """``docs`` (doc_id, source, text and others) with the number of ``copies`` the mix takes of each row."""
-    sizes = docs.select("doc_id", "source", word_count().alias("size"))
+    ship_package(docs.sparkSession)
+    sizes = docs.select("doc_id", "source", word_count(F.col("text").cast("binary")).alias("size"))
     plan = plan_copies(sizes, weights, max_copies, seed).select(
         F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copies")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
