@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from cairn.llm.storage import Workspace
-from cairn.llm.words import blank_words, texts_of, word_hashes
+from cairn.llm.words import blank_words, pieces, texts_of, word_hashes
 from cairn.session import ship_package
 
 CLASSES = 1 << 14
@@ -68,7 +68,7 @@ class _Encoded:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in pieces(batches, 16 << 20):
         counts: Counter = Counter()
         for text in texts_of(batch, "text"):
             counts.update(blank_words(text))
@@ -121,7 +121,7 @@ def updated(counts: tuple[np.ndarray, np.ndarray, np.ndarray], usual: np.ndarray
 def _windows(tokens: np.ndarray) -> Iterator[np.ndarray]:
     """All classes of a stream, in blocks of rows of WINDOW classes; the last row may be shorter."""
     whole = len(tokens) // WINDOW * WINDOW
-    block = 2000 * WINDOW
+    block = 500 * WINDOW
     for at in range(0, whole, block):
         yield tokens[at : min(at + block, whole)].reshape(-1, WINDOW)
     if whole < len(tokens):
@@ -207,7 +207,7 @@ def log_likelihoods(model: WordModel, classes: np.ndarray, lengths: np.ndarray)
 def _scorer(shared) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, class_log, known, known_log = shared.value
-        for batch in batches:
+        for batch in pieces(batches, 16 << 20):
             data = _Encoded(texts_of(batch, "text"))
             place = np.minimum(np.searchsorted(known, data.hashes), max(0, len(known) - 1))
             frequent = known[place] == data.hashes if len(known) else np.zeros(len(data.hashes), bool)
@@ -237,7 +237,7 @@ def _scorer(shared) -> Callable:
 
 
 def _class_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in pieces(batches, 16 << 20):
         data = _Encoded(texts_of(batch, "text"))
         classes = data.classes[data.tokens].astype(np.uint16)
         ends = np.cumsum(data.lengths)

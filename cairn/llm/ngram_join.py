@@ -33,7 +33,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from cairn.llm.components import components
 from cairn.llm.storage import Workspace
-from cairn.llm.words import blank_words, shingles, texts_of
+from cairn.llm.words import blank_words, pieces, shingles, texts_of
 from cairn.session import ship_package
 
 MAX_COMMON = 200_000  # n-grams ordered last; 1.6 MB in every task
@@ -47,10 +47,10 @@ def _keys(text: bytes | None, width: int) -> np.ndarray:
 
 
 def _common_finder(width: int) -> Callable:
-    """For every Arrow batch, the n-grams found in two or more different texts, with their counts."""
+    """For every 8 MB of text, the n-grams found in two or more different texts, with their counts."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, 8 << 20):
             sets = [_keys(t, width) for t in {*texts_of(batch, "text")}]
             keys, counts = np.unique(np.concatenate([*sets, np.empty(0, np.uint64)]), return_counts=True)
             often = counts > 1
@@ -61,7 +61,7 @@ def _common_finder(width: int) -> Callable:
 
 def _prefix_maker(width: int, percent: int, common: np.ndarray) -> Callable:
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             sizes, digests, prefixes = [], [], []
             for text in texts_of(batch, "text"):
                 keys = _keys(text, width)

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
+from cairn.llm.words import pieces
 from cairn.session import ship_package
 
 
 def _unit_finder(separator: str, min_words: int) -> Callable:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             rows, starts, ends, digests = [], [], [], []
             for row, text in enumerate(batch.column("text")):
                 at = 0

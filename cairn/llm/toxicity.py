@@ -14,7 +14,7 @@ unlabelled side is drawn from all texts, confirmed ones included, as the estimat
 
 from __future__ import annotations
 
-from collections import Counter
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -24,10 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.llm.words import texts_of
+from cairn.llm.words import pieces, texts_of
 from cairn.session import ship_package
 
 STEMS = (4, 5, 6)
+BIAS = -1  # in place of a feature's hash
 _SEPARATORS = bytes(range(0x30)) + bytes(range(0x3A, 0x61)) + bytes(range(0x7B, 0x80))
 _BLANKED = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 
@@ -37,7 +38,7 @@ class ToxicityModel:
     """Averaged weights of the classifiers; ``weights`` has at most classifiers x features entries."""
 
     bias: float
-    weights: dict[bytes, float] = field(default_factory=dict)
+    weights: dict[int, float] = field(default_factory=dict)
 
     def score(self, text: bytes | None) -> float:
         """Estimated probability that a text is toxic."""
@@ -46,36 +47,36 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -60, 60))))
 
 
-def features(text: bytes | None) -> set[bytes]:
-    """Distinct words (ending in a blank) and word beginnings; none for NULL."""
+def features(text: bytes | None) -> set[int]:
+    """32-bit hashes of the distinct words (ending in a blank) and word beginnings; none for NULL."""
     words = set(text.lower().translate(_BLANKED).split()) if text else set()
     found = {w + b" " for w in words}
     for n in STEMS:
         found.update({w[:n] for w in words if len(w) >= n})
-    return found
+    return set(map(zlib.crc32, found))
 
 
 def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [sorted(features(t)) for t in texts_of(batch, "text")]
-        yield pa.RecordBatch.from_arrays([batch.column("toxic"), batch.column("part"), pa.array(found, pa.list_(pa.binary()))],
+    for batch in pieces(batches):
+        found = [np.fromiter(features(t), np.int64) for t in texts_of(batch, "text")]
+        yield pa.RecordBatch.from_arrays([batch.column("toxic"), batch.column("part"), pa.array(found, pa.list_(pa.int64()))],
                                          ["toxic", "part", "features"])
 
 
-def select_features(positive: list, unlabelled: list, count: int) -> list[bytes]:
-    """Features clearly commoner in toxic texts, by the signed root of the likelihood ratio."""
-    in_pos, in_all = Counter(f for x in positive for f in x), Counter(f for x in unlabelled for f in x)
+def select_features(positive: list[np.ndarray], unlabelled: list[np.ndarray], count: int) -> np.ndarray:
+    """Features clearly commoner in toxic texts, those with the highest likelihood ratio first."""
+    none = np.empty(0, np.int64)
+    found, a = np.unique(np.concatenate([none, *positive]), return_counts=True)
     n, m = len(positive), max(1, len(unlabelled))
-    least = 2 if n < 20 else 3
-    ranked = []
-    for f, a in in_pos.items():
-        b = in_all.get(f, 0)
-        p, q, r = a / n, (b + 0.5) / (m + 1), (a + b + 0.5) / (n + m + 1)
-        if a >= least and p > 2 * q:
-            gain = a * np.log(p / r) + (b + 0.5) * np.log(q / r)
-            gain += (n - a) * np.log(max(1 - p, 1e-9) / (1 - r)) + (m - b) * np.log(max(1 - q, 1e-9) / (1 - r))
-            ranked.append((-gain, f))
-    return [f for _, f in sorted(ranked)[:count]]
+    found, a = (x[a >= (2 if n < 20 else 3)] for x in (found, a))
+    others = np.concatenate([none, *unlabelled])
+    others = others[np.isin(others, found)]
+    b = np.bincount(np.searchsorted(found, others), minlength=len(found)) + 0.5
+    p, q, r = a / n, b / (m + 1), (a + b) / (n + m + 1)
+    gain = a * np.log(p / r) + b * np.log(q / r)
+    gain += (n - a) * np.log(np.maximum(1 - p, 1e-9) / (1 - r)) + (m + 0.5 - b) * np.log(np.maximum(1 - q, 1e-9) / (1 - r))
+    common = p > 2 * q
+    return found[common][np.lexsort((found[common], -gain[common]))[:count]]
 
 
 def fit_classifier(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400,
@@ -100,19 +101,19 @@ def fit_classifier(positive: np.ndarray, unlabelled: np.ndarray, prior: float, s
     return w
 
 
-def _matrix(rows: list, index: dict[bytes, int]) -> np.ndarray:
+def _matrix(rows: list, index: dict[int, int]) -> np.ndarray:
     out = np.zeros((len(rows), len(index)), np.float32)
     for i, row in enumerate(rows):
-        out[i, [index[f] for f in row if f in index]] = 1
+        out[i, [index[f] for f in row.tolist() if f in index]] = 1
     return out
 
 
 def train_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, classifiers: int = 4,
-                   max_examples: int = 16_000, n_features: int = 400, seed: int = 17) -> ToxicityModel:
+                   max_examples: int = 2_000, n_features: int = 400, seed: int = 17) -> ToxicityModel:
     """Trains on the texts of ``docs`` (doc_id, text), of which ``confirmed`` (doc_id) are known to be toxic.
 
-    At most ``max_examples`` confirmed texts are used, and about as many of all texts as
-    the unlabelled side, dealt out over the classifiers; this bounds a task's memory. The
+    Each classifier sees at most ``max_examples`` confirmed texts, and about as many others
+    drawn from all texts as its unlabelled side; this bounds a task's memory. The
     draw depends on the ids and the seed alone. ``prior`` is the share of toxic texts.
     Without confirmed texts every text scores ``prior``.
     """
@@ -121,33 +122,33 @@ def train_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, classifi
     base = float(np.log(prior / (1 - prior)))
     draw = F.xxhash64(F.lit(seed), "doc_id")
     chosen = confirmed.select("doc_id").where("doc_id IS NOT NULL").distinct().orderBy(draw, "doc_id").limit(max_examples)
-    share = min(1.0, max_examples / max(1, docs.count()))
+    share = min(1.0, max_examples * classifiers / max(1, docs.count()))
     texts = docs.select("doc_id", "text")
     # At most max_examples ids are broadcast.
     positive = texts.join(F.broadcast(chosen), "doc_id").select(F.lit(True).alias("toxic"), F.lit(None).cast("int").alias("part"), "text")
     unlabelled = texts.where(F.pmod(draw, F.lit(1_000_003)) < share * 1_000_003).select(
         F.lit(False).alias("toxic"), F.pmod(F.shiftright(draw, 24), F.lit(classifiers)).cast("int").alias("part"), "text")
-    drawn = positive.unionByName(unlabelled).mapInArrow(_feature_rows, "toxic boolean, part int, features array<binary>")
+    drawn = positive.unionByName(unlabelled).mapInArrow(_feature_rows, "toxic boolean, part int, features array<long>")
     every = F.explode(F.when(F.col("toxic"), F.sequence(F.lit(0), F.lit(classifiers - 1))).otherwise(
         F.array("part"))).alias("member")
 
     def fit(frame: pd.DataFrame) -> pd.DataFrame:
-        positive = [list(x) for x in frame.features[frame.toxic]]
-        unlabelled = [list(x) for x in frame.features[~frame.toxic]] or [[]]
+        positive, unlabelled = list(frame.features[frame.toxic]), list(frame.features[~frame.toxic])
         if not positive:
-            return pd.DataFrame({"feature": [b""], "weight": [base]})
-        index = {f: i for i, f in enumerate(select_features(positive, unlabelled, n_features))}
+            return pd.DataFrame({"feature": [BIAS], "weight": [base]})
+        unlabelled = unlabelled or [np.empty(0, np.int64)]
+        index = {f: i for i, f in enumerate(select_features(positive, unlabelled, n_features).tolist())}
         w = fit_classifier(_matrix(positive, index), _matrix(unlabelled, index), prior)
-        return pd.DataFrame({"feature": [*index, b""], "weight": w})
+        return pd.DataFrame({"feature": [*index, BIAS], "weight": w})
 
-    learned = drawn.select(every, "toxic", "features").groupBy("member").applyInPandas(fit, "feature binary, weight double")
-    weights: dict[bytes, float] = {}
+    learned = drawn.select(every, "toxic", "features").groupBy("member").applyInPandas(fit, "feature long, weight double")
+    weights: dict[int, float] = {}
     members = 0
     for r in sorted(learned.collect()):
-        weights[bytes(r.feature)] = weights.get(bytes(r.feature), 0.0) + r.weight
-        members += not r.feature
+        weights[r.feature] = weights.get(r.feature, 0.0) + r.weight
+        members += r.feature == BIAS
     weights = {f: w / members for f, w in weights.items()}
-    return ToxicityModel(weights.pop(b"", base), weights)
+    return ToxicityModel(weights.pop(BIAS, base), weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:

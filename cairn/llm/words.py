@@ -46,6 +46,15 @@ def shingles(words: list[bytes], n: int) -> np.ndarray:
     return np.unique(runs)
 
 
+def pieces(batches: Iterator[pa.RecordBatch], max_bytes: int = 4 << 20, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches, cut so that each holds about ``max_bytes`` of texts or one row; bounds what a task works on."""
+    for batch in batches:
+        parts = batch.column(column).nbytes // max_bytes + 1
+        rows = max(1, batch.num_rows // parts)
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def texts_of(batch: pa.RecordBatch, column: str) -> Iterator[bytes | None]:
     """The texts of an Arrow batch as bytes, one at a time."""
     values = batch.column(column).cast(pa.large_binary())
