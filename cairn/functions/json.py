@@ -8,4 +8,7 @@ from pyspark.sql import functions as F
 
 def json_string(c, path: str) -> Column:
     """String at a JSON path; NULL for NULL input, malformed or cut-off JSON, or a missing path."""
-    return F.get_json_object(F.col(c) if isinstance(c, str) else c, path)
+    body = F.col(c) if isinstance(c, str) else c
+    # get_json_object stops reading at the value; as the only item of a list, the whole body is read.
+    whole = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.when(whole, F.get_json_object(body, path))

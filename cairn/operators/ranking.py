@@ -38,13 +38,22 @@ def sample_per_group(df: DataFrame, keys: Sequence[str], n: int, seed: int,
                      id_cols: Sequence[str] | None = None, rank_col: str = "_sample_rank") -> DataFrame:
     """A uniform sample without replacement of ``min(n, group size)`` rows per group.
 
-    Rows are ordered by a seeded hash of their values, so the sample is the
-    same for the same seed however the input is split or ordered. Identical
-    repeated rows are separate rows and may both be drawn.
+    Rows are ordered by a seeded hash of their values and, for repeated rows, of
+    the number of the copy. The sample is thus the same for the same seed however
+    the input is split or ordered, and each copy is drawn on its own. Only hashes
+    are ranked; the rows themselves are fetched afterwards.
     """
-    cols = list(id_cols or df.columns)
-    order = [random_key(seed, *cols)] + [F.col(c).asc_nulls_last() for c in cols]
-    return top_n_per_group(df, keys, order, n, rank_col, keep_rank=False)
+    row = F.xxhash64(*(id_cols or df.columns)).alias("_row")
+    copies = df.select(*keys, row).groupBy(*keys, "_row").agg(F.count(F.lit(1)).alias("_n"))
+    numbered = copies.select(*keys, "_row", F.explode(F.sequence(F.lit(1).cast("long"), "_n")).alias("_copy"))
+    drawn = top_n_per_group(numbered, keys, [random_key(seed, "_row", "_copy"), "_row", "_copy"], n, rank_col)
+    taken = drawn.groupBy(*(F.col(k).alias(f"_of_{k}") for k in keys), F.col("_row").alias("_drawn")).agg(
+        F.count(F.lit(1)).alias("_taken"))
+    same = row == F.col("_drawn")
+    for key in keys:
+        same = same & F.col(key).eqNullSafe(F.col(f"_of_{key}"))
+    found = rank_within(df.join(taken, same), [*keys, "_drawn"], ["_drawn"], rank_col)
+    return found.where(F.col(rank_col) <= F.col("_taken")).select(df.columns)
 
 
 def with_row_id(df: DataFrame, name: str = "_row_id") -> DataFrame:

@@ -140,10 +140,9 @@ def themes_by_decade(films: DataFrame, seed: int = DEFAULT_SEED, model: Model |
     join the summaries by ``'; '`` in title (then id) order, cut to 9,000 characters and
     summarize again. Gives ``(decade, decade_themes_summary, num_films)``."""
     eligible = dated_films(films.where(F.col("overview").isNotNull())).withColumn("decade", decade("release_date"))
-    summaries = summarize_groups(eligible, ["decade"], "overview", ["title", "id"], "decade_themes_summary",
+    return summarize_groups(eligible, ["decade"], "overview", ["title", "id"], "decade_themes_summary",
                                  "num_films", n=SAMPLE_SIZE, max_chars=SUMMARY_CHARS, seed=seed, sep="; ",
                                  summarize_each=True, model=model, sample_cols=films.columns)
-    return summaries.orderBy("decade")
 
 
 def theme_evolution(themes: DataFrame, model: Model | None = None) -> DataFrame:

@@ -88,7 +88,7 @@ def purchase_repeats(raw: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for ch, df in raw.items():
         groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        parts.append(groups.agg(F.sum("_n").cast("bigint").alias("input_rows"),
+        parts.append(groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("input_rows"),
                                 F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
                      .select(F.lit(ch).alias("channel"), "input_rows", "distinct_rows"))
     out = parts[0]

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -40,12 +40,19 @@ def run_all_until_caught_up(writers: list) -> None:
     Their micro-batches share the cluster instead of queueing behind each
     other. The first failure is raised once every stream has stopped.
     """
-    queries = [writer.trigger(availableNow=True).start() for writer in writers]
+    queries, errors = [], []
+    for writer in writers:
+        try:
+            queries.append(writer.trigger(availableNow=True).start())
+        except Exception as error:
+            errors.append(error)
     for query in queries:
-        query.awaitTermination()
-    for query in queries:
-        if query.exception() is not None:
-            raise query.exception()
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as error:
+            errors.append(error)
+    if errors:
+        raise errors[0]
 
 
 def ingest_writer(spark: SparkSession, source: str, schema: StructType | str, target: str, checkpoint: str,
@@ -77,30 +84,31 @@ def foreach_batch(spark: SparkSession, stream: DataFrame, checkpoint: str,
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    """The stored table, or None if its folder doesn't exist; any other fault is raised."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return spark.read.parquet(path) if files.exists(folder) else None
 
 
-def merge_days(batch: DataFrame, path: str, ts_col: str, day_col: str = "day") -> DataFrame:
-    """Adds a batch to a day-partitioned table of distinct rows, rewriting only the days it touches.
+def add_new_rows(batch: DataFrame, batch_id: int, path: str, day_col: str = "day") -> DataFrame:
+    """Adds the rows of a batch that a table doesn't hold yet, and returns them as stored.
 
-    ``batch`` must carry ``day_col``. The stored rows of those days are read,
-    united with the batch and deduplicated, the result is checkpointed (so the
-    write does not read the folders it replaces) and written back with dynamic
-    partition overwrite. Re-running a batch gives the same table. Returns the
-    distinct days touched.
+    The table keeps distinct rows in one folder for each day and batch. A batch only ever
+    writes its own folders and compares itself with those of other batches, on its own
+    days. If it stops midway, running it again therefore gives the same table.
     """
     spark = batch.sparkSession
-    days = batch.select(day_col).distinct()
+    new = batch.distinct()
     stored = read_if_exists(spark, path)
-    merged = batch
-    if stored is not None:
-        touched = stored.join(F.broadcast(days), stored[day_col].eqNullSafe(days[day_col]), "left_semi")
-        merged = touched.unionByName(batch)
-    merged = merged.distinct().checkpoint()
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (merged.repartitionByRange(n, F.col(day_col).asc_nulls_first(), F.col(ts_col).asc_nulls_first())
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(path))
-    return days
+    if stored is not None and "batch" in stored.columns:
+        days = [r[0] for r in batch.select(day_col).distinct().collect()]  # bounded by the calendar
+        same_day = F.col(day_col).isin([d for d in days if d is not None])
+        if None in days:
+            same_day = same_day | F.col(day_col).isNull()
+        new = new.subtract(stored.where(same_day & (F.col("batch") != batch_id)).select(batch.columns))
+    new.withColumn("batch", F.lit(batch_id)).repartition(F.col(day_col)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy(day_col, "batch").parquet(path)
+    written = read_if_exists(spark, path)
+    if "batch" not in written.columns:  # nothing but empty batches so far
+        return new
+    return written.where(F.col("batch") == batch_id).select(batch.columns)

@@ -15,8 +15,7 @@ from cairn.operators.events import default_rules, match_events, run_transitions,
 from cairn.operators.quality import not_null, report, run_checks
 from cairn.operators.tables import normalize_names, union_all
 from cairn.plans.lake import CHECKED_FEEDS, FEEDBACK_SCHEMA, PURCHASE_SCHEMAS, SOCIAL_SCHEMA
-from cairn.streaming.ingest import (file_stream, foreach_batch, ingest_new_files, ingest_writer, merge_days,
-                                   read_if_exists, run_all_until_caught_up)
+from cairn.streaming.ingest import (add_new_rows, file_stream, foreach_batch, ingest_new_files, ingest_writer, read_if_exists, run_all_until_caught_up)
 
 FLOW_RUNS_SCHEMA = "event_id bigint, ts timestamp, type string, event string"
 
@@ -49,14 +48,14 @@ def _clean_with_day(batch: DataFrame) -> DataFrame:
 def stream_web_purchases_by_day(spark: SparkSession, landing: str, target: str, checkpoint: str) -> DataFrame:
     """Cleans arriving web purchases into a day-partitioned table of distinct rows.
 
-    A repeat arriving in a later file or days late lands in the same day folder
-    as its first copy and is removed by that day's merge.
+    A repeat arriving in a later file or days late is left out, because its day
+    holds the row already.
     """
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        merge_days(_clean_with_day(batch), target, "timestamp")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        add_new_rows(_clean_with_day(batch), batch_id, target)
 
     foreach_batch(spark, file_stream(spark, landing, PURCHASE_SCHEMAS["web"]), checkpoint, handle)
-    stored = spark.read.parquet(target).drop("day")
+    stored = spark.read.parquet(target).drop("day", "batch")
     report(run_checks(stored, [not_null("timestamp")], "stream_web_purchases_by_day"))
     return stored
 
@@ -64,34 +63,27 @@ def stream_web_purchases_by_day(spark: SparkSession, landing: str, target: str,
 def stream_daily_purchase_counts(spark: SparkSession, landings: dict[str, str], store_dir: str) -> DataFrame:
     """Keeps per-channel daily counts of distinct purchases current as files arrive.
 
-    Each channel's distinct rows live in a day-partitioned table; after a batch
-    the counts of just the touched days are recomputed from it and replace the
-    old counts of those days in a small counts table.
+    Each channel's distinct rows live in a day-partitioned table. A batch adds
+    the number of rows that are new to it as small counts of its own, which are
+    summed when read. Running a stopped batch again replaces only its own counts.
     """
     counts_path = f"{store_dir}/daily_counts"
 
     def handler(channel: str):
         table = f"{store_dir}/clean_{channel}"
 
-        def handle(batch: DataFrame, _batch_id: int) -> None:
-            days = merge_days(_clean_with_day(batch), table, "timestamp")
-            fresh = (spark.read.parquet(table).join(F.broadcast(days), "day", "left_semi")
-                     .where(F.col("timestamp").isNotNull())
-                     .groupBy("day").agg(F.count(F.lit(1)).alias("purchases"))
-                     .select(F.lit(channel).alias("channel"), "day", "purchases"))
-            old = read_if_exists(spark, counts_path)
-            if old is not None:
-                kept = old.join(F.broadcast(days.withColumn("channel", F.lit(channel))), ["channel", "day"],
-                                "left_anti")
-                fresh = kept.unionByName(fresh)
-            fresh.checkpoint().coalesce(1).write.mode("overwrite").parquet(counts_path)
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            new = add_new_rows(_clean_with_day(batch), batch_id, table)
+            (new.where(F.col("timestamp").isNotNull()).groupBy("day").agg(F.count(F.lit(1)).alias("purchases"))
+             .coalesce(1).write.mode("overwrite").parquet(f"{counts_path}/channel={channel}/batch={batch_id}"))
 
         return handle
 
     for channel, landing in landings.items():
         stream = file_stream(spark, landing, PURCHASE_SCHEMAS[channel])
         foreach_batch(spark, stream, f"{store_dir}/_progress/{channel}", handler(channel))
-    return spark.read.parquet(counts_path)
+    added = spark.read.schema("day date, purchases long, channel string, batch long").parquet(counts_path)
+    return added.groupBy("channel", "day").agg(F.sum("purchases").alias("purchases"))
 
 
 def stream_feed_checks(spark: SparkSession, landing: str, store_dir: str) -> DataFrame:
@@ -157,37 +149,29 @@ def stream_run_triggers(spark: SparkSession, landing: str, target: str, checkpoi
 def stream_run_status_transitions(spark: SparkSession, landing: str, store_dir: str) -> DataFrame:
     """Keeps run labels current as run events arrive, late events included.
 
-    Distinct runs are kept in a day-partitioned table, and a small table keeps
-    the last run of each (flow, day). A batch whose earliest run falls on day d
-    relabels every run from day d on, seeded with each flow's last run before
-    d (read from the small table), and replaces those days of the label table.
+    Distinct runs are kept in a day-partitioned table, from which everything else
+    follows. A batch whose earliest run falls on day d relabels every run from day
+    d on, seeded with each flow's last run before d, and replaces those days of the
+    label table. Running a stopped batch again gives the same labels.
     """
-    runs_path, labels_path, last_path = f"{store_dir}/runs", f"{store_dir}/labels", f"{store_dir}/last_of_day"
+    runs_path, labels_path = f"{store_dir}/runs", f"{store_dir}/labels"
     status = F.when(F.col("type") == "FlowRunSuccess", "success").when(F.col("type") == "FlowRunError", "error")
     last_run = F.max_by(F.struct("event_id", "ts", "status"), F.struct("ts", "event_id"))
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         runs = (with_flow(batch).withColumn("status", status)
                 .where(F.col("status").isNotNull() & F.col("flow").isNotNull())
                 .select("event_id", "flow", "ts", "status").distinct().withColumn("day", utc_day("ts")))
         first = runs.agg(F.min("day")).first()[0]
         if first is None:
             return
-        merge_days(runs, runs_path, "ts")
-        recent = spark.read.parquet(runs_path).where(F.col("day") >= F.lit(first))
-        summary = read_if_exists(spark, last_path)
-        seed = None
-        if summary is not None:
-            seed = (summary.where(F.col("day") < F.lit(first)).groupBy("flow")
-                    .agg(F.max_by("r", F.struct("r.ts", "r.event_id")).alias("r"))
-                    .select("flow", "r.*").withColumn("day", utc_day("ts")).withColumn("_seed", F.lit(True)))
-        pieces = recent.withColumn("_seed", F.lit(False))
-        labelled = run_transitions(pieces.unionByName(seed) if seed is not None else pieces)
-        (labelled.where(~F.col("_seed")).drop("_seed").checkpoint()
+        add_new_rows(runs, batch_id, runs_path)
+        stored = spark.read.parquet(runs_path).drop("batch")
+        recent = stored.where(F.col("day") >= F.lit(first)).withColumn("_seed", F.lit(False))
+        seed = (stored.where(F.col("day") < F.lit(first)).groupBy("flow").agg(last_run.alias("r"))
+                .select("flow", "r.*").withColumn("day", utc_day("ts")).withColumn("_seed", F.lit(True)))
+        (run_transitions(recent.unionByName(seed)).where(~F.col("_seed")).drop("_seed")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(labels_path))
-        fresh = recent.groupBy("flow", "day").agg(last_run.alias("r"))
-        kept = summary.where(F.col("day") < F.lit(first)) if summary is not None else None
-        (kept.unionByName(fresh) if kept is not None else fresh).checkpoint().write.mode("overwrite").parquet(last_path)
 
     foreach_batch(spark, file_stream(spark, landing, FLOW_RUNS_SCHEMA), f"{store_dir}/_progress", handle)
     return spark.read.parquet(labels_path).select("event_id", "flow", "ts", "status", "previous_status", "transition")
