@@ -33,7 +33,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from cairn.llm.components import components
 from cairn.llm.storage import Workspace
-from cairn.llm.words import blank_words, pieces, shingles, texts_of
+from cairn.llm.words import blank_words, pieces, shingles, small_batches, texts_of
 from cairn.session import ship_package
 
 MAX_COMMON = 200_000  # n-grams ordered last; 1.6 MB in every task
@@ -156,6 +156,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     """
     spark = docs.sparkSession
     ship_package(spark)
+    small_batches(spark)
     work = Workspace(spark, "ngram-join")
     texts = docs.select("doc_id", "text")
     often = texts.select("text").mapInArrow(_common_finder(width), "key long, n long").groupBy("key").agg(

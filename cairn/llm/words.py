@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import SparkSession
 
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
@@ -46,6 +47,13 @@ def shingles(words: list[bytes], n: int) -> np.ndarray:
     return np.unique(runs)
 
 
+def small_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Hands Python tasks at most so many rows at a time, as texts are long; a lower setting of the session stays."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, rows)
+
+
 def pieces(batches: Iterator[pa.RecordBatch], max_bytes: int = 4 << 20, column: str = "text") -> Iterator[pa.RecordBatch]:
     """The batches, cut so that each holds about ``max_bytes`` of texts or one row; bounds what a task works on."""
     for batch in batches:
