@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cairn.session import checkpoint_root
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
-DEFAULT_MAP_KEYS = 200_000
+DEFAULT_MAP_KEYS = 1_000  # a map is searched key by key
 
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -52,24 +52,29 @@ def summarize_rows(df: DataFrame, text_col: str, out_col: str, model: Model | No
 def summarize_groups(df: DataFrame, keys: Sequence[str], text_col: str, order_by: Sequence[str], out_col: str,
                      count_col: str, n: int = 100, max_chars: int = 9000, seed: int = 0, sep: str = "; ",
                      summarize_each: bool = True, model: Model | None = None,
-                     sample_cols: Sequence[str] | None = None) -> DataFrame:
+                     sample_cols: Sequence[str] | None = None, prompt: str | None = None,
+                     row_prompt: str | None = None) -> DataFrame:
     """Samples at most ``n`` rows per group, optionally summarizes each, joins the texts
     with ``sep`` in ``order_by`` order, cuts them to ``max_chars`` characters and
     summarizes the result. Returns ``keys``, the summary and the sample size.
 
+    A caller's model gets ``row_prompt`` before each row's text and ``prompt`` before each group's.
     The sample and the caps bound every group's text, so no group grows with the data.
     """
     sampled = sample_per_group(df, keys, n, seed, sample_cols)
     if summarize_each:
-        sampled = sampled.withColumn(text_col, summary_column(text_col, model))
+        sampled = sampled.withColumn(text_col, summary_column(text_col, model, row_prompt))
     grouped = sampled.groupBy(*keys).agg(ordered_texts(text_col, order_by).alias("_texts"),
                                          F.count(F.lit(1)).cast("bigint").alias(count_col))
     text = F.left(F.array_join("_texts", sep), F.lit(max_chars))
-    return grouped.select(*keys, F.coalesce(summary_column(text, model), F.lit("")).alias(out_col), count_col)
+    return grouped.select(*keys, F.coalesce(summary_column(text, model, prompt), F.lit("")).alias(out_col), count_col)
 
 
 def summarize_all(df: DataFrame, text_col: str, order_by: Sequence[str], out_col: str, sep: str = " ",
-                  model: Model | None = None) -> DataFrame:
-    """One summary of a whole column joined in order; exactly one row, never NULL."""
+                  model: Model | None = None, prompt: str | None = None) -> DataFrame:
+    """One summary of a whole column joined in order; exactly one row, never NULL.
+
+    The column is gathered in one task, so it must be small, such as one text per group.
+    """
     joined = string_agg_all(df, text_col, sep, order_by, "_text")
-    return joined.select(F.coalesce(summary_column("_text", model), F.lit("")).alias(out_col))
+    return joined.select(F.coalesce(summary_column("_text", model, prompt), F.lit("")).alias(out_col))

@@ -10,6 +10,7 @@ from cairn.operators.summarize import Model, summarize_groups
 from cairn.session import table_path
 
 DEFAULT_SEED = 42
+STORE_PROMPT = "These are customer comments about one store. Say in a few sentences what customers like and dislike:\n"
 
 
 def read_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,13 +26,19 @@ def has_text(c: str):
     return F.col(c).isNotNull() & (trim_space(c) != "")
 
 
+def distinct_feedback(feedback: DataFrame) -> DataFrame:
+    """Distinct rows, with ``commented`` and a hash in place of the long comments, so that these are not shuffled."""
+    return feedback.withColumns({"commented": F.coalesce(has_text("comment"), F.lit(False)),
+                                 "comment_hash": F.xxhash64("comment")}).drop("comment").distinct()
+
+
 def feedback_by_month(feedback: DataFrame) -> DataFrame:
     """Distinct feedback rows per source and UTC month, with how many are rated (1-5) or commented."""
-    rows = feedback.distinct()
+    rows = distinct_feedback(feedback)
     return rows.groupBy("source", utc_month("timestamp").alias("month")).agg(
         F.count(F.lit(1)).alias("feedback"),
         F.count_if(F.col("rating").between(1, 5)).cast("bigint").alias("rated"),
-        F.count_if(has_text("comment")).cast("bigint").alias("commented"))
+        F.count_if("commented").cast("bigint").alias("commented"))
 
 
 def store_feedback_ratings(feedback: DataFrame) -> DataFrame:
@@ -39,7 +46,7 @@ def store_feedback_ratings(feedback: DataFrame) -> DataFrame:
     rating and how many gave each rating. Ratings outside 1-5 count as unrated."""
     rating = F.col("rating")
     rated = rating.between(1, 5)
-    rows = feedback.distinct().where(F.col("source") == "store")
+    rows = distinct_feedback(feedback.where(F.col("source") == "store"))
     return rows.groupBy("store_id", utc_month("timestamp").alias("month")).agg(
         F.count(F.lit(1)).alias("feedback"),
         F.count_if(rated).cast("bigint").alias("rated"),
@@ -59,7 +66,7 @@ def feedback_summary_by_store(feedback: DataFrame, seed: int = DEFAULT_SEED, mod
     eligible = feedback.distinct().where((F.col("source") == "store") & has_text("comment"))
     return summarize_groups(eligible, ["store_id"], "comment", ["timestamp", "feedback_id"], "summary",
                             "num_comments", n=100, max_chars=9000, seed=seed, sep="; ", summarize_each=False,
-                            model=model, sample_cols=feedback.columns)
+                            model=model, sample_cols=feedback.columns, prompt=STORE_PROMPT)
 
 
 def feedback_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:

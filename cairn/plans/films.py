@@ -42,6 +42,9 @@ ERAS = [("1882-1960", 1882, 1960), ("1961-1980", 1961, 1980), ("1981-1995", 1981
         ("1996-2010", 1996, 2010), ("2011-2021", 2011, 2021)]
 SAMPLE_SIZE = 100
 SUMMARY_CHARS = 9000
+OVERVIEW_PROMPT = "Name the main themes of the film with this plot in one sentence:\n"
+DECADE_PROMPT = "These are the themes of films from one decade. Describe what they have in common:\n"
+EVOLUTION_PROMPT = "These texts describe film themes decade by decade. Describe how the themes changed over time:\n"
 DEFAULT_SEED = 42
 
 
@@ -142,13 +145,14 @@ def themes_by_decade(films: DataFrame, seed: int = DEFAULT_SEED, model: Model |
     eligible = dated_films(films.where(F.col("overview").isNotNull())).withColumn("decade", decade("release_date"))
     return summarize_groups(eligible, ["decade"], "overview", ["title", "id"], "decade_themes_summary",
                                  "num_films", n=SAMPLE_SIZE, max_chars=SUMMARY_CHARS, seed=seed, sep="; ",
-                                 summarize_each=True, model=model, sample_cols=films.columns)
+                                 summarize_each=True, model=model, sample_cols=films.columns,
+                                 prompt=DECADE_PROMPT, row_prompt=OVERVIEW_PROMPT)
 
 
 def theme_evolution(themes: DataFrame, model: Model | None = None) -> DataFrame:
     """One summary of the decade summaries joined by a space in decade order."""
     return summarize_all(themes, "decade_themes_summary", ["decade"], "overall_theme_evolution_summary",
-                         sep=" ", model=model)
+                         sep=" ", model=model, prompt=EVOLUTION_PROMPT)
 
 
 def mapped_passthrough(mapped: DataFrame, path: str) -> DataFrame:

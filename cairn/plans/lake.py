@@ -13,6 +13,8 @@ run-event table; the transform flows start only after such an event.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -100,6 +102,19 @@ def record_run(spark: SparkSession, events_path: str, flow: str, succeeded: bool
     event.write.mode("append").parquet(events_path)
 
 
+@contextmanager
+def recorded_run(spark: SparkSession, events_path: str | None, flow: str) -> Iterator[None]:
+    """Records how the enclosed work of ``flow`` ends, success or failure; without a path nothing is recorded."""
+    try:
+        yield
+    except Exception:
+        if events_path:
+            record_run(spark, events_path, flow, succeeded=False)
+        raise
+    if events_path:
+        record_run(spark, events_path, flow)
+
+
 def latest_run_succeeded(spark: SparkSession, events_path: str, flow: str) -> bool:
     """Whether the latest finished run of ``flow`` in the run-event table succeeded."""
     runs = with_flow(spark.read.parquet(events_path)).where(
@@ -141,17 +156,14 @@ def film_extract_load(spark: SparkSession, films_path: str, genres_path: str, la
     """The film load flow: stores the three files as tables and reports the seven load checks.
 
     The three files load as concurrent jobs. Failed checks are reported, never
-    hidden; the flow finishes and records its run event when ``events_path``
-    is given.
+    hidden; how the flow ends is recorded when ``events_path`` is given.
     """
     paths = {"films": films_path, "genres": genres_path, "languages": languages_path}
-    stored = materialize_many({name: (partial(read_auto, spark, path, FILM_FILE_SCHEMAS[name]),
-                                      f"{store_dir}/{name}") for name, path in paths.items()})
-    checks = Q.union_checks([Q.run_checks(stored[name], FILM_LOAD_CHECKS[name], name) for name in paths])
-    checks = materialize(checks, f"{store_dir}/_checks")
-    if events_path:
-        record_run(spark, events_path, "extract-load")
-    return checks
+    with recorded_run(spark, events_path, "extract-load"):
+        stored = materialize_many({name: (partial(read_auto, spark, path, FILM_FILE_SCHEMAS[name]),
+                                          f"{store_dir}/{name}") for name, path in paths.items()})
+        checks = Q.union_checks([Q.run_checks(stored[name], FILM_LOAD_CHECKS[name], name) for name in paths])
+        return materialize(checks, f"{store_dir}/_checks")
 
 
 def film_extract_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,8 +282,8 @@ def lake_extract_load(spark: SparkSession, lake_root: str, closures_path: str, s
     """The hourly lake load flow: stores every source and reports the six social feed checks.
 
     The eleven sources are independent, so their writes run as concurrent
-    jobs. Records the flow's success in the run-event table so the transform
-    flows can start.
+    jobs. Records in the run-event table whether the flow succeeded, which decides
+    whether the transform flows start.
     """
     tables = {name: (partial(purchase_channel_rows, spark, lake_root, channel), f"{store_dir}/{name}")
               for channel, name in CHANNEL_TABLES.items()}
@@ -280,11 +292,8 @@ def lake_extract_load(spark: SparkSession, lake_root: str, closures_path: str, s
     tables["feedback_website"] = (partial(website_feedback_rows, spark, lake_root), f"{store_dir}/feedback_website")
     tables["feedback_stores"] = (partial(store_feedback_rows, spark, lake_root), f"{store_dir}/feedback_stores")
     tables["route_closures"] = (partial(route_closure_rows, spark, closures_path), f"{store_dir}/route_closures")
-    stored = materialize_many(tables)
-    stored_checks = materialize(feed_checks(stored), f"{store_dir}/_checks")
-    if events_path:
-        record_run(spark, events_path, "extract-load")
-    return stored_checks
+    with recorded_run(spark, events_path, "extract-load"):
+        return materialize(feed_checks(materialize_many(tables)), f"{store_dir}/_checks")
 
 
 def purchases_transform_after_load(spark: SparkSession, lake_root: str, closures_path: str, store_dir: str,
