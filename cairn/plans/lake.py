@@ -7,8 +7,8 @@ ending in the first partition folder name plus an include glob, and are read
 with their declared schemas, never inferred. Every load stores its rows
 unchanged (repeats kept) and reports its checks without removing rows.
 
-A finished load records a run event (``FlowRunSuccess`` for its flow) in a
-run-event table; the transform flows start only after such an event.
+A load records how it ended (``FlowRunSuccess`` or ``FlowRunError``) in a
+run-event table; the transform flows start only if its latest run succeeded.
 """
 
 from __future__ import annotations
