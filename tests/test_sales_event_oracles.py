@@ -1,17 +1,19 @@
-"""Purchase, run-event and feedback queries against DuckDB statements of what they return."""
+"""Purchase, sales, run-event, feedback, tracker and sensor queries against DuckDB statements of what they return."""
 
 import os
 
 import pytest
 
-from cairn.plans import feedback, purchases, runs
-from cairn.plans import feedback_sql, purchases_sql, runs_sql
+from cairn.plans import feedback, purchases, runs, sales, sensors
+from cairn.plans import feedback_sql, purchases_sql, runs_sql, sales_sql, sensors_sql
 from tests.compare import as_bag, duck, rows_of_duck, rows_of_spark
 
 CASES = {
     **{n: (getattr(purchases, f"{n}_job"), purchases_sql.ORACLES[n]) for n in purchases_sql.ORACLES},
     **{n: (getattr(runs, f"{n}_job"), runs_sql.ORACLES[n]) for n in runs_sql.ORACLES},
     **{n: (getattr(feedback, f"{n}_job"), feedback_sql.ORACLES[n]) for n in feedback_sql.ORACLES},
+    **{n: (getattr(sales, f"{n}_job"), sales_sql.ORACLES[n]) for n in sales_sql.ORACLES},
+    **{n: (getattr(sensors, f"{n}_job"), sensors_sql.ORACLES[n]) for n in sensors_sql.ORACLES},
 }
 ORDERED = {"top_stores", "top_climber_share"}
 
