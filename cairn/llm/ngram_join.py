@@ -46,6 +46,14 @@ def _keys(text: bytes | None, width: int) -> np.ndarray:
     return np.unique(shingles(blank_words(text), width) >> np.uint64(2))
 
 
+def _members(keys: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """Which keys occur in the sorted array ``of``; its length hardly matters."""
+    places = np.searchsorted(of, keys)
+    found = places < len(of)
+    found[found] = of[places[found]] == keys[found]
+    return found
+
+
 def _common_finder(width: int) -> Callable:
     """For every 8 MB of text, the n-grams found in two or more different texts, with their counts."""
 
@@ -66,7 +74,7 @@ def _prefix_maker(width: int, percent: int, common: np.ndarray) -> Callable:
             for text in texts_of(batch, "text"):
                 keys = _keys(text, width)
                 n = len(keys)
-                late = np.isin(keys, common) if len(common) else np.zeros(n, bool)
+                late = _members(keys, common)
                 ordered = np.concatenate([keys[~late], keys[late] | _COMMON_BIT])
                 sizes.append(n)
                 digests.append(xxhash.xxh3_128_digest(keys.tobytes()))
