@@ -100,3 +100,30 @@ def test_toxic_words_are_learned(spark):
     texts = spark.createDataFrame(rows, "doc_id long, text string")
     model = toxicity.train_toxicity(texts, texts.where("doc_id % 10 = 0"), 0.2)
     assert model.score(b"w1 vile w2") > 0.7 > model.score(b"w1 w2") and 0 < model.score(None) < 0.7
+
+
+def test_common_keys_are_found_in_a_sorted_list():
+    keys, common = np.array([1, 4, 9], np.uint64), np.array([0, 4, 5], np.uint64)
+    assert ngram_join._members(keys, common).tolist() == [False, True, False]
+    assert ngram_join._members(keys, common[:0]).tolist() == [False] * 3
+    assert ngram_join._members(keys[:0], common).tolist() == []
+
+
+KEEP_ALL_ROWS = {
+    "ngram_join": ngram_join.link_documents,
+    "credentials": credentials.find_credentials,
+    "repeated_lines": repeated_lines.remove_repeated_units,
+    "fingerprints": simhash.fingerprints,
+    "mixing": lambda docs: mixing.mix(docs, mixing.cyclic_weights(docs)),
+    "sharding": lambda docs: sharding.shuffle_into_shards(docs, 3),
+}
+
+
+@pytest.mark.parametrize("name", KEEP_ALL_ROWS)
+def test_rows_survive_clashing_columns_nulls_and_empty_tables(spark, name):
+    clashing = ["n", "key", "size", "rep", "digest", "bucket", "hash", "line", "total"]
+    rows = [(1, TEXT, "a"), (2, TEXT, None), (3, None, None), (4, "", "a")]
+    odd = spark.createDataFrame(rows, SCHEMA).selectExpr("*", *(f"'x' AS {c}" for c in clashing))
+    got = KEEP_ALL_ROWS[name](odd)
+    assert sorted(r.doc_id for r in got.collect()) == [1, 2, 3, 4]
+    assert KEEP_ALL_ROWS[name](odd.limit(0)).collect() == []
