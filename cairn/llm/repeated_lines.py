@@ -40,12 +40,13 @@ def _unit_finder(separator: str, min_words: int) -> Callable:
     return find
 
 
-def repeated_units(docs: DataFrame, separator: str = "\n", min_words: int = 5) -> DataFrame:
+def repeated_units(docs: DataFrame, separator: str = "\n", min_words: int = 1) -> DataFrame:
     """Every unit of ``docs`` (doc_id, text) that occurred before, with its offsets in characters.
 
     Columns: doc_id, start, end (exclusive), first_doc_id and first_start of the occurrence
-    that stays. Units with fewer than ``min_words`` words are never reported. NULL texts and
-    rows with a NULL id have no units; rows with equal id and text are one document.
+    that stays. Every unit that isn't blank counts; ``min_words`` can leave out those with
+    fewer words between blanks. NULL texts and rows with a NULL id have no units; rows with
+    equal id and text are one document.
     """
     ship_package(docs.sparkSession)
     schema = StructType([docs.schema["doc_id"]]).add("start", LongType()).add("end", LongType()).add("digest", BinaryType())
@@ -56,7 +57,7 @@ def repeated_units(docs: DataFrame, separator: str = "\n", min_words: int = 5) -
         "doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")).distinct()
 
 
-def remove_repeated_units(docs: DataFrame, separator: str = "\n", min_words: int = 5) -> DataFrame:
+def remove_repeated_units(docs: DataFrame, separator: str = "\n", min_words: int = 1) -> DataFrame:
     """``docs`` with repeated units cut out of ``text``, and ``removed``: their (start, end) in the old text."""
     cuts = repeated_units(docs, separator, min_words).groupBy(F.col("doc_id").alias("_id")).agg(
         F.array_sort(F.collect_list(F.struct("start", "end"))).alias("removed"))

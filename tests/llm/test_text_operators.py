@@ -80,8 +80,14 @@ def test_equal_texts_have_equal_fingerprints(docs):
 def test_later_lines_are_removed(spark):
     line = "this line holds enough words"
     rows = spark.createDataFrame([(1, f"{line}\nend"), (2, f"start\n{line.upper()}\nend"), (3, None)], "doc_id long, text string")
-    assert [tuple(r) for r in repeated_lines.repeated_units(rows).collect()] == [(2, 6, 34, 1, 0)]
-    assert {r.doc_id: r.text for r in repeated_lines.remove_repeated_units(rows).collect()}[2] == "start\nend"
+    assert sorted(tuple(r) for r in repeated_lines.repeated_units(rows).collect()) == [(2, 6, 34, 1, 0), (2, 35, 38, 1, 29)]
+    assert {r.doc_id: r.text for r in repeated_lines.remove_repeated_units(rows).collect()}[2] == "start\n"
+
+
+def test_short_lines_and_lines_without_blanks_are_found(spark):
+    rows = spark.createDataFrame([(1, "Terms apply.\n \n版权所有不得转载"), (2, "版权所有不得转载\n \nnew"), (3, "terms  apply.")],
+                                 "doc_id long, text string")
+    assert sorted(tuple(r) for r in repeated_lines.repeated_units(rows).collect()) == [(2, 0, 8, 1, 15), (3, 0, 13, 1, 0)]
 
 
 def test_forward_recursion_equals_the_sum_over_all_paths():
