@@ -80,7 +80,7 @@ def test_equal_texts_have_equal_fingerprints(docs):
 def test_later_lines_are_removed(spark):
     line = "this line holds enough words"
     rows = spark.createDataFrame([(1, f"{line}\nend"), (2, f"start\n{line.upper()}\nend"), (3, None)], "doc_id long, text string")
-    assert sorted(tuple(r) for r in repeated_lines.repeated_units(rows).collect()) == [(2, 6, 34, 1, 0), (2, 35, 38, 1, 29)]
+    assert [tuple(r) for r in repeated_lines.repeated_units(rows).collect()] == [(2, 6, 38, 1, 0)]
     assert {r.doc_id: r.text for r in repeated_lines.remove_repeated_units(rows).collect()}[2] == "start\n"
 
 
@@ -90,6 +90,14 @@ def test_short_lines_and_lines_without_blanks_are_found(spark):
     assert sorted(tuple(r) for r in repeated_lines.repeated_units(rows).collect()) == [(2, 0, 8, 1, 15), (3, 0, 13, 1, 0)]
 
 
+def test_repeated_sentences_within_changed_lines_are_found(spark):
+    rows = spark.createDataFrame([(1, "One fox ran. It hid! Night fell.\n\nAll slept."), (2, "A fox ran. It hid!  Night fell.\nAll slept."),
+                                  (3, "天黑了。大家都睡了。"), (4, "月亮出来。天黑了。")], "doc_id long, text string")
+    assert sorted(tuple(r) for r in repeated_lines.repeated_units(rows).collect()) == [(2, 11, 42, 1, 13), (4, 5, 9, 3, 0)]
+    clean = {r.doc_id: r.text for r in repeated_lines.remove_repeated_units(rows).collect()}
+    assert (clean[2], clean[4]) == ("A fox ran. ", "月亮出来。")
+
+
 def test_forward_recursion_equals_the_sum_over_all_paths():
     model = language_model.WordModel(np.array([0.6, 0.4]), np.array([[0.7, 0.3], [0.2, 0.8]]),
                                      np.array([[0.5, 0.1], [0.3, 0.3], [0.2, 0.6]]))
