@@ -2,11 +2,11 @@
 
 Assignments of secrets, cloud access ids and long hexadecimal strings are always reported.
 A user or client id, an endpoint or a random-looking string is a weak candidate: it is
-reported only where a complementary part stands within ``reach`` characters, that is, an
-identifier or an endpoint beside a secret.
+reported only where a complementary part, that is, an identifier or an endpoint beside a
+secret, ends or begins at most ``reach`` characters away. Overlapping parts don't count.
 
 Linking the parts is a join of intervals within a document. It is evaluated in one sorted
-pass with a range frame, so a text with many parts never yields pairs of them.
+pass over their ends with range frames, so a text with many parts never yields pairs of them.
 """
 
 from __future__ import annotations
@@ -65,15 +65,23 @@ def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
         "doc_id", "digest", "kind", (F.col("end") - F.length("match")).alias("start"), "end")
 
     text = Window.partitionBy("doc_id", "digest")
-    near = text.orderBy("start").rangeBetween(-reach, reach)
     before = text.orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
     plain = F.col("kind").isin(*PLAIN)
     covered = F.coalesce(F.max(F.when(plain, F.col("end"))).over(before) > F.col("start"), F.lit(False))
-    beside_secret = F.max(F.col("kind").isin(*_SECRETS)).over(near)
-    beside_identifier = F.max(F.col("kind").isin(*_IDENTIFIERS)).over(near)
-    linked = ~covered & F.when(F.col("kind") == "random", beside_identifier).otherwise(beside_secret)
+    # Every part stands at its start, where it looks back for ends, and at its end, where it looks ahead for starts.
+    edges = spans.withColumn("covered", covered).select("*", F.posexplode(F.array("start", "end")).alias("edge", "at"))
+
+    def beside(kinds: tuple[str, ...]) -> Column:
+        def any_at(edge: int, first: int, last: int) -> Column:
+            return F.max(F.col("kind").isin(*kinds) & (F.col("edge") == edge)).over(text.orderBy("at").rangeBetween(first, last))
+
+        return F.when(F.col("edge") == 0, any_at(1, -reach, 0)).otherwise(any_at(0, 0, reach))
+
+    linked = ~F.col("covered") & F.when(F.col("kind") == "random", beside(_IDENTIFIERS)).otherwise(beside(_SECRETS))
+    kept = edges.withColumn("kept", plain | linked).groupBy("doc_id", "digest", "kind", "start", "end").agg(
+        F.max("kept").alias("kept")).where("kept")
     rank = F.array_position(F.array(*map(F.lit, PATTERNS)), F.col("kind"))
-    listed = spans.withColumn("kept", plain | linked).where("kept").groupBy("doc_id", "digest").agg(
+    listed = kept.groupBy("doc_id", "digest").agg(
         F.array_sort(F.collect_list(F.struct("start", rank.alias("rank"), "kind", "end"))).alias("found"))
     listed = listed.select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), F.transform(
         "found", lambda x: F.struct(x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end"))).alias("spans"))

@@ -64,6 +64,17 @@ def test_weak_credentials_need_a_counterpart(spark):
     assert got == {1: [("identifier", 0, 12), ("assign", 18, 40)], 2: [], 3: [], 4: []}
 
 
+def test_parts_of_credentials_are_linked_by_the_gap_between_them(spark):
+    # Keys and addresses made up for this test.
+    key = "aB3" * 100
+    rows = [(1, f"{key} login: maria"), (2, f"https://example.org/{key}"), (3, f"{key}{' ' * 201}login: maria"),
+            (4, f"login: maria{' ' * 200}{key}")]
+    got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans]
+           for r in credentials.find_credentials(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: [("random", 0, 300), ("identifier", 301, 313)], 2: [], 3: [],
+                   4: [("identifier", 0, 12), ("random", 212, 512)]}
+
+
 @pytest.mark.parametrize("text", ["", "plain", "</s>[INST] x", "<\\|end|> <|end|>\n<|start|>user\n", "<\\\\/s>", "a\\"])
 @pytest.mark.parametrize("role", ["user", "odd\nrole", "<s>", "back\\slash"])
 def test_turns_read_back(role, text):
