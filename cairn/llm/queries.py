@@ -146,7 +146,7 @@ def compared_fingerprints(docs: DataFrame, edited: DataFrame, links: DataFrame)
     """Fingerprints of ``docs`` (doc_id, text), compared with those of ``edited`` (doc_id, text)
     and of the document that ``links`` (doc_id, next_id) names next.
 
-    ``n_near`` counts the other documents within three bits, for every fiftieth id.
+    ``n_near`` counts the other documents within ``simhash.NEAR`` bits, for every fiftieth id.
     """
     work = Workspace(docs.sparkSession, "fingerprints")
     own = work.store(simhash.fingerprints(docs.select("doc_id", F.length("text").cast("long").alias("n_chars"), "text")))
