@@ -109,7 +109,7 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-    now = None
+    all_text = None  # no conversation yet; an id can be NULL
 
     def row() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
@@ -120,7 +120,7 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = batch.schema.field("conv_id").type
         for part in batch.to_pylist():
             if part["part"] == 0:
-                if now is not None:
+                if all_text is not None:
                     yield row()
                 now, turns, loss_chars, chars = part["conv_id"], 0, 0, 0
                 all_text, loss_text = hashlib.sha256(), hashlib.sha256()
@@ -132,13 +132,13 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if masked.get(turn.start) == turn.end:
                     loss_chars += len(turn.text)
                     loss_text.update(turn.text.encode())
-    if now is not None:
+    if all_text is not None:
         yield row()
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """What formatted conversations read back as: turns, text under the loss mask, and length."""
-    return chat.format_conversations(turns.where("conv_id IS NOT NULL")).mapInArrow(
+    return chat.format_conversations(turns).mapInArrow(
         _digests, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
 
 

@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
-from cairn.llm import (chat, credentials, decontamination, language_model, mixing, ngram_join, repeated_lines, sharding,
-                       simhash, toxicity)
+from cairn.llm import (chat, credentials, decontamination, language_model, mixing, ngram_join, queries, repeated_lines,
+                       sharding, simhash, toxicity)
 
 WORDS = [f"w{i}" for i in range(60)]
 TEXT = " ".join(WORDS)
@@ -83,6 +83,14 @@ def test_turns_read_back(role, text):
     assert (turn.role, turn.text) == (role, text)
 
 
+def test_turns_without_a_conversation_id_are_one_conversation(spark):
+    # Turns made up for this test.
+    turns = spark.createDataFrame([(None, 0, "user", "hi"), (None, 1, "assistant", "hello"), (1, 0, "user", "hey")],
+                                  "conv_id long, turn long, role string, text string")
+    got = {r.conv_id: (r.n_turns, r.loss_chars) for r in queries.conversation_digests(turns).collect()}
+    assert got == {None: (2, 5), 1: (1, 0)}
+
+
 def test_equal_texts_have_equal_fingerprints(docs):
     got = {r.doc_id: r.fingerprint for r in simhash.fingerprints(docs).collect()}
     assert len(got) == 9 and got[1] == got[2] and got[7] == got[8] != got[1] and got[4] == "0" * 32
