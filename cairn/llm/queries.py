@@ -16,9 +16,12 @@ from cairn.llm import (
     language_model,
     mixing,
     ngram_join,
+    phrases,
+    quality_rules,
     repeated_lines,
     sharding,
     simhash,
+    token_alignment,
     toxicity,
 )
 from cairn.llm.storage import Workspace
@@ -163,3 +166,25 @@ def compared_fingerprints(docs: DataFrame, edited: DataFrame, links: DataFrame)
         simhash.likeness(mine, F.col("edited_fingerprint")).alias("near_edited"),
         simhash.likeness(mine, F.col("next_fingerprint")).alias("near_next"),
         F.when(F.col("doc_id") % 50 == 0, F.col("n_near")).alias("n_near"))
+
+
+def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level vocabulary and a piece model cut every document, and what their links are worth."""
+    aligned = token_alignment.align_tokens(
+        spark.read.parquet(table_path(tables_dir, "documents")),
+        token_alignment.tokenizer_file("byte_bpe_50k.json"), token_alignment.tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return token_alignment.rate_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_overlaps", digest, "links"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the quality rules measured in every document, which failed, and whether the newest policy keeps it."""
+    entries = quality_rules.ledger(spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text"))
+    failed = F.col("quality.failed")
+    return entries.select("doc_id", "quality.*", (~quality_rules.accepted(failed, 1)).alias("base_failed"),
+                          quality_rules.accepted(failed).alias("kept"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to five words in every language."""
+    return phrases.strongest_phrases(spark.read.parquet(table_path(tables_dir, "documents")))
