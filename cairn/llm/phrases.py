@@ -28,7 +28,7 @@ from cairn.llm.words import pieces
 from cairn.operators.lookup import bounded_broadcast
 from cairn.session import ship_package
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 _CUT = b"\xff"  # occurs in no UTF-8 text
 _CUTS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", _CUT * 10)
