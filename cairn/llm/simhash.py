@@ -11,14 +11,18 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StructType, VariantType
+
+from cairn.llm.storage import Workspace
 
 BITS = 128
+_LOOSE = (ArrayType, DoubleType, FloatType, MapType, StructType, VariantType)
 _LANES = 0x0000000100000001  # two counters of 32 bits in a long
 _DIGITS = BITS // 4
-_BLOCKS = 8
+_BLOCKS = 4
 _WIDTH = BITS // _BLOCKS
-#: Texts that share four fifths of their runs of five words differ in up to 19 bits (measured), most others in 38 or more.
-NEAR = 19
+#: Different texts mostly differ in 38 bits or more, copies with few changed words in about ten (measured).
+NEAR = 11
 
 
 def fingerprints(df: DataFrame, text: str = "text") -> DataFrame:
@@ -29,15 +33,20 @@ def fingerprints(df: DataFrame, text: str = "text") -> DataFrame:
     other columns are shuffled, one row for each text.
     """
     others = [c for c in df.columns if c not in (text, "fingerprint")]
-    numbered = df.select(F.monotonically_increasing_id().alias("row"), F.struct(F.lit(0), *others).alias("others"), text)
-    words = numbered.select("row", "others", F.explode_outer(F.array_distinct(
-        F.split(F.lower(text), r"[\x20\x09-\x0D]+"))).alias("word"))
+    # Simple values are grouped by, since carrying them as aggregates would sort all words.
+    loose = [c for c in others if isinstance(df.schema[c].dataType, _LOOSE)]
+    keys = {c: f"key{i}" for i, c in enumerate(others) if c not in loose}
+    carried = ["loose"] if loose else []
+    numbered = df.select(F.monotonically_increasing_id().alias("row"), *(F.col(f"`{c}`").alias(k) for c, k in keys.items()),
+                         *(F.struct(*(f"`{c}`" for c in loose)).alias(c) for c in carried), F.lower(text).alias("text"))
+    kept = ["row", *keys.values(), *carried]
+    words = numbered.select(*kept, F.explode_outer(F.array_distinct(F.split("text", r"[\x20\x09-\x0D]+"))).alias("word"))
     weight = F.least(F.length(F.coalesce("word", F.lit(""))), F.lit(12)).cast("long")
-    votes = words.select("row", "others", weight.alias("weight"), F.xxhash64("word").alias("h0"),
+    votes = words.select(*kept, weight.alias("weight"), F.xxhash64("word").alias("h0"),
                          F.xxhash64("word", F.lit(1)).alias("h1"))
     sums = [F.sum(F.col("weight") * F.shiftrightunsigned(f"h{half}", i).bitwiseAND(F.lit(_LANES))).alias(f"s{half}_{i}")
             for half in (0, 1) for i in range(32)]
-    counted = votes.groupBy("row").agg(F.first("others").alias("others"), F.sum("weight").alias("total"), *sums)
+    counted = votes.groupBy("row", *keys.values()).agg(*(F.first(c).alias(c) for c in carried), F.sum("weight").alias("total"), *sums)
 
     def digits(half: int, lane: int) -> Column:
         votes_for = (F.shiftrightunsigned(f"s{half}_{i}", 32 * lane).bitwiseAND(F.lit(0xFFFFFFFF)) for i in range(32))
@@ -45,7 +54,8 @@ def fingerprints(df: DataFrame, text: str = "text") -> DataFrame:
         return F.lpad(F.conv(ones, 2, 16), 8, "0")
 
     fingerprint = F.concat(*(digits(half, lane) for half in (0, 1) for lane in (0, 1)))
-    return counted.select(*(F.col("others")[c].alias(c) for c in others), fingerprint.alias("fingerprint"))
+    return counted.select(*((F.col(keys[c]) if c in keys else F.col("loose")[c]).alias(c) for c in others),
+                          fingerprint.alias("fingerprint"))
 
 
 def distance(a: Column, b: Column) -> Column:
@@ -65,22 +75,30 @@ def likeness(a: Column, b: Column) -> Column:
 def within_radius(queries: DataFrame, table: DataFrame, radius: int = NEAR) -> DataFrame:
     """All (query, fingerprint, distance) with fingerprints of both tables that differ in at most ``radius`` bits.
 
-    Fingerprints are cut into eight blocks, which share out radius + 1 differing bits. With
+    Fingerprints are cut into four blocks, which share out radius + 1 differing bits. With
     fewer bits than that, one block at least differs in fewer than its share. So the table is
     keyed by its blocks, and each query by all values so near to its own, which finds every match.
     Equal fingerprints are searched once; join the result back to reach all rows.
     """
     shares = [(radius + 1 + i) // _BLOCKS for i in range(_BLOCKS)]
-    changes = [i << _WIDTH | sum(1 << bit for bit in bits) for i, share in enumerate(shares)
-               for n in range(min(share, _WIDTH + 1)) for bits in combinations(range(_WIDTH), n)]
+    changes = [[sum(1 << bit for bit in bits) for n in range(min(share, _WIDTH + 1)) for bits in combinations(range(_WIDTH), n)]
+               for share in shares]
+    work = Workspace(queries.sparkSession, "near-fingerprints")
+
+    def distinct(df: DataFrame) -> DataFrame:
+        return df.select("fingerprint").where("fingerprint IS NOT NULL").distinct()
 
-    def keyed(df: DataFrame, name: str, changes: list[int]) -> DataFrame:
+    def block(i: int) -> Column:
         digits = _WIDTH // 4
-        blocks = F.array(*(F.conv(F.substring("fingerprint", i * digits + 1, digits), 16, 10).cast("int") for i in range(_BLOCKS)))
-        rows = df.select("fingerprint").where("fingerprint IS NOT NULL").distinct().select("fingerprint", blocks.alias("blocks"))
-        return rows.select(F.col("fingerprint").alias(name), "blocks", F.explode(F.lit(changes)).alias("change")).select(
-            name, F.col("change").bitwiseXOR(F.get("blocks", F.shiftright("change", _WIDTH))).alias("key"))
-
-    found = keyed(queries, "query", changes).join(keyed(table, "fingerprint", [i << _WIDTH for i in range(_BLOCKS)]), "key")
-    return found.select("query", "fingerprint", distance(F.col("query"), F.col("fingerprint")).alias("distance")).where(
-        F.col("distance") <= radius).distinct()
+        return F.conv(F.substring("fingerprint", i * digits + 1, digits), 16, 10).cast("long").bitwiseOR(F.lit(i << _WIDTH))
+
+    wanted = work.store(distinct(queries).select(F.monotonically_increasing_id().alias("number"), F.col("fingerprint").alias("query")))
+    by_query = wanted.withColumnRenamed("query", "fingerprint").select("number", F.explode(F.array(*(
+        F.struct(block(i).alias("block"), F.lit(near).cast("array<long>").alias("changes")) for i, near in enumerate(changes)))).alias("x"))
+    keys = by_query.select("number", F.col("x.block").alias("block"), F.explode("x.changes").alias("change")).select(
+        "number", F.col("block").bitwiseXOR(F.col("change")).alias("key"))
+    entries = distinct(table).select("fingerprint", F.explode(F.array(*map(block, range(_BLOCKS)))).alias("key"))
+    # The keys outnumber the queries by far, so they are never broadcast.
+    met = entries.join(keys.hint("merge"), "key").select("number", "fingerprint").distinct()
+    apart = distance(F.col("query"), F.col("fingerprint"))
+    return met.join(wanted, "number").select("query", "fingerprint", apart.alias("distance")).where(F.col("distance") <= radius)

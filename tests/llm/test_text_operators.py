@@ -99,11 +99,11 @@ def test_equal_texts_have_equal_fingerprints(docs):
 def test_all_fingerprints_of_near_copies_are_found(spark):
     rng = np.random.default_rng(3)
     numbers = [int.from_bytes(rng.bytes(16)) for _ in range(20)]
-    for bits in (1, 8, 18, 19, 20, 25):
+    for bits in (1, 4, 10, 11, 12, 25):
         numbers += [n ^ sum(1 << int(b) for b in rng.choice(128, bits, replace=False)) for n in numbers[:20]]
     table = spark.createDataFrame([(f"{n:032x}",) for n in numbers], "fingerprint string")
     near = {(a, b): (a ^ b).bit_count() for a in numbers[:20] for b in numbers}
-    for radius, found in ((19, simhash.within_radius(table.limit(20), table)), (3, simhash.within_radius(table.limit(20), table, 3))):
+    for radius, found in ((11, simhash.within_radius(table.limit(20), table)), (3, simhash.within_radius(table.limit(20), table, 3))):
         got = {(int(r.query, 16), int(r.fingerprint, 16)): r.distance for r in found.collect()}
         assert got == {pair: d for pair, d in near.items() if d <= radius}
 
