@@ -14,7 +14,7 @@ count their groups before anything is shuffled.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -24,21 +24,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.llm.storage import Workspace
-from cairn.llm.words import pieces
-from cairn.operators.lookup import bounded_broadcast
+from cairn.llm.words import batches_of, joined, pieces
 from cairn.session import ship_package
 
 BLOCK_BYTES = 8 << 20
+MAX_KNOWN = 1_000_000  # frequent groups that every task looks up by itself; more are joined by shuffling
 
 _CUT = b"\xff"  # occurs in no UTF-8 text
 _CUTS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", _CUT * 10)
 _SALTS = 64
+_LONGER = "block long, places array<int>, groups array<struct<left:long,right:long,times:long>>"
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each block of texts: the word at each place, and the words with their numbers."""
     task, number = TaskContext.get().partitionId(), count()
-    for batch in pieces(batches, BLOCK_BYTES):
+    for batch in pieces(joined(batches, BLOCK_BYTES), BLOCK_BYTES):
         new_code = count()
         codes = defaultdict(lambda: defaultdict(new_code.__next__, {_CUT: -1}))
         places = [np.empty(0, np.int32)]
@@ -84,6 +85,30 @@ def _extended(relation: pa.Table, frequent: pa.Table) -> pa.Table:
     return pa.Table.from_batches([made]).cast(schema)
 
 
+def _extender(frequent, keys: list[str]) -> Callable:
+    """``_extended`` for every block, with the frequent groups of the whole corpus at hand."""
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                block = pa.Table.from_batches([batch.slice(row, 1)])
+                groups = block["groups"].combine_chunks().flatten()
+                own = pa.table({"code": pa.array(np.arange(len(groups))), **{k: groups.field(k) for k in keys}})
+                known = own.join(frequent.value, keys, join_type="inner", use_threads=False)
+                yield from _extended(block.select(["block", "places"]), known).to_batches()
+
+    return extend
+
+
+def _longer(relation: DataFrame, frequent: DataFrame, keys: list[str]) -> DataFrame:
+    """The relation of groups that are one word longer."""
+    if frequent.limit(MAX_KNOWN + 1).count() <= MAX_KNOWN:
+        known = relation.sparkSession.sparkContext.broadcast(frequent.toArrow())
+        return relation.mapInArrow(_extender(known, keys), _LONGER)
+    known = _counted(relation, keys).join(frequent, keys).select(F.col("block").alias("of_block"), "code", "id")
+    return relation.select("block", "places").groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(_extended, _LONGER)
+
+
 def _counted(relation: DataFrame, keys: list[str]) -> DataFrame:
     """(block, code, keys, times) of the groups in all blocks."""
     return relation.select("block", F.posexplode("groups").alias("code", "group")).select(
@@ -103,13 +128,13 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5)
     ship_package(docs.sparkSession)
     work = Workspace(docs.sparkSession, "phrases")
     texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    relation = work.store(texts.mapInArrow(
-        _words, "block long, places array<int>, groups array<struct<lang:string,word:string,times:long>>"))
+    with batches_of(docs.sparkSession, 1_000):
+        relation = work.store(texts.mapInArrow(
+            _words, "block long, places array<int>, groups array<struct<lang:string,word:string,times:long>>"))
     keys, found, shorter = ["lang", "word"], [], None
     sizes = work.store(_counted(relation, keys).groupBy("lang").agg(F.sum("times").alias("n")))
     for length in range(1, max_words + 1):
-        groups = _counted(relation, keys)
-        frequent = work.store(groups.groupBy(*keys).agg(F.sum("times").alias("a")).where(F.col("a") >= min_count).select(
+        frequent = work.store(_counted(relation, keys).groupBy(*keys).agg(F.sum("times").alias("a")).where(F.col("a") >= min_count).select(
             F.monotonically_increasing_id().alias("id"), *keys, "a"))
         if length == 1:
             phrases = frequent.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"),
@@ -126,13 +151,11 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5)
                 F.when(a == F.get("tails", F.size("tails") - 2), F.col("right")))).alias("id")).where("id IS NOT NULL").distinct()
             found[-1] = found[-1].join(inside.withColumn("open", F.lit(True)), "id", "left")
         found.append(phrases)
-        shorter, longer_keys = phrases, ["left", "right"]
+        shorter = phrases
         if length < max_words:
-            known = groups.join(bounded_broadcast(frequent.select("id", *keys)), keys).select(F.col("block").alias("of_block"), "code", "id")
-            longer = work.store(relation.select("block", "places").groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(
-                _extended, "block long, places array<int>, groups array<struct<left:long,right:long,times:long>>"))
+            longer = work.store(_longer(relation, frequent.select("id", *keys), keys))
             work.drop(relation)
-            relation, keys = longer, longer_keys
+            relation, keys = longer, ["left", "right"]
     found[-1] = found[-1].withColumn("open", F.lit(None).cast("boolean"))
     columns = ["lang", "phrase", "heads", "tails", F.col("open").isNull().alias("closed")]
     out = found[0].select(columns)

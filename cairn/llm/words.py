@@ -7,6 +7,7 @@ the ASCII blanks (space and 0x09 to 0x0D), so neither depends on a locale.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,31 @@ def small_batches(spark: SparkSession, rows: int = 1_000) -> None:
         spark.conf.set(key, rows)
 
 
+@contextmanager
+def batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Python tasks that run inside get at most so many rows at a time; afterwards the session's setting is back."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def joined(batches: Iterator[pa.RecordBatch], min_bytes: int, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches, put together until they hold ``min_bytes`` of texts; the last one may hold less."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.column(column).nbytes
+        if size >= min_bytes:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def pieces(batches: Iterator[pa.RecordBatch], max_bytes: int = 4 << 20, column: str = "text") -> Iterator[pa.RecordBatch]:
     """The batches, cut so that each holds about ``max_bytes`` of texts or one row; bounds what a task works on."""
     for batch in batches:

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from cairn.llm import phrases
 
@@ -31,7 +32,9 @@ def counted(rows, min_count, top):
     return sorted(out)
 
 
-def test_phrases_equal_a_plain_count(spark):
+@pytest.mark.parametrize("max_known", [phrases.MAX_KNOWN, 0])
+def test_phrases_equal_a_plain_count(spark, monkeypatch, max_known):
+    monkeypatch.setattr(phrases, "MAX_KNOWN", max_known)
     rng = np.random.default_rng(5)
     marks = [" "] * 12 + ["  ", "\t", ", ", ".", "\n", "! "]
     words = ["New", "york", "new", "CITY", "éa", "É", "the", "of", "x", "　", "#"]
