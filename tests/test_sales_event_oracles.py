@@ -4,11 +4,12 @@ import os
 
 import pytest
 
-from cairn.plans import climbs, feedback, purchases, runs, sales, sensors
-from cairn.plans import climbs_sql, feedback_sql, purchases_sql, runs_sql, sales_sql, sensors_sql
+from cairn.plans import climbs, customers, feedback, purchases, runs, sales, sensors
+from cairn.plans import climbs_sql, customers_sql, feedback_sql, purchases_sql, runs_sql, sales_sql, sensors_sql
 from tests.compare import as_bag, duck, rows_of_duck, rows_of_spark
 
 CASES = {
+    **{n: (getattr(customers, f"{n}_job"), customers_sql.ORACLES[n]) for n in customers_sql.ORACLES},
     **{n: (getattr(climbs, f"{n}_job"), climbs_sql.ORACLES[n]) for n in climbs_sql.ORACLES},
     **{n: (getattr(purchases, f"{n}_job"), purchases_sql.ORACLES[n]) for n in purchases_sql.ORACLES},
     **{n: (getattr(runs, f"{n}_job"), runs_sql.ORACLES[n]) for n in runs_sql.ORACLES},
