@@ -1,10 +1,10 @@
 """Run-event operators: rule matching, status transitions and failure streaks.
 
 Transitions and streaks need each run's predecessor within its flow. A flow
-may hold a large share of all events, so instead of one window per flow the
-runs are windowed per (flow, UTC day): each day-slice finds its own
-predecessors, and only the first run of a slice looks back to the last run of
-the flow's previous non-empty day, taken from a small per-day summary.
+may hold a large share of all events, so neither uses one window per flow.
+Transitions work through ranges of time. Streaks are windowed per (flow, UTC day):
+only the first run of a day looks back to the flow's previous non-empty day,
+taken from a small per-day summary.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 from cairn.functions.dates import utc_day
 from cairn.functions.json import json_string
 from cairn.operators.lookup import bounded_broadcast
+from cairn.operators.ordered import in_order, stretch, with_latest
 
 RULE_SCHEMA = "automation string, event_types array<string>, flow string, action string, targets array<string>, enabled boolean"
 RUN_STATUS = {"FlowRunSuccess": "success", "FlowRunError": "error"}
@@ -40,14 +41,14 @@ def match_events(events: DataFrame, rules: DataFrame, type_col: str = "type", fl
 
 
 def flow_runs(events: DataFrame, type_col: str = "type", event_col: str = "event") -> DataFrame:
-    """Run events (success or error) with a known flow and their status.
+    """Run events (success or error) with a known flow and their status, without their bodies.
 
     Repeat deliveries are not removed here: ``previous_status`` and
     ``failure_streaks`` drop them after their one shuffle by (flow, day), where
     the copies of an event (identical rows) meet anyway.
     """
     status = F.when(F.col(type_col) == "FlowRunSuccess", "success").when(F.col(type_col) == "FlowRunError", "error")
-    return (with_flow(events, event_col).withColumn("status", status)
+    return (with_flow(events, event_col).withColumn("status", status).drop(event_col)
             .where(F.col("status").isNotNull() & F.col("flow").isNotNull()))
 
 
@@ -63,18 +64,15 @@ def _day_slices(runs: DataFrame, key: str, ts_col: str, dedup: bool = True) -> D
 
 def previous_status(runs: DataFrame, key: str, ts_col: str, id_col: str, status_col: str,
                     out_col: str = "previous_status") -> DataFrame:
-    """Adds the status of the run just before each run of its key (by ts, then id)."""
-    sliced = _day_slices(runs, key, ts_col)
-    order = [F.col(ts_col), F.col(id_col)]
-    w_slice = Window.partitionBy(key, "_day").orderBy(*order)
-    local = (sliced.withColumn("_prev", F.lag(status_col).over(w_slice))
-             .withColumn("_first", F.row_number().over(w_slice) == 1))
-    last_of_day = (sliced.groupBy(key, "_day")
-                   .agg(F.max_by(status_col, F.struct(*order)).alias("_last")))
-    carry = last_of_day.withColumn("_carry", F.lag("_last").over(Window.partitionBy(key).orderBy("_day")))
-    joined = local.join(carry.select(key, "_day", "_carry"), [key, "_day"], "left")
-    prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
-    return joined.withColumn(out_col, prev).drop("_prev", "_first", "_carry", "_day")
+    """Adds the status of the run just before each run of its key (by ts, then id); repeat deliveries are removed.
+
+    Runs are worked through in ranges of time, so even one very busy day of a flow is shared by several tasks.
+    """
+    order = [ts_col, id_col]
+    parts = in_order(runs, [key], order)
+    repeats = parts.withColumn("_before", F.lag(id_col).over(stretch([key], order)))
+    return with_latest(repeats, [key], order, F.col(status_col), out_col).where(
+        F.col("_before").isNull() | (F.col("_before") != F.col(id_col))).drop("_before", "part")
 
 
 def run_transitions(runs: DataFrame, key: str = "flow", ts_col: str = "ts", id_col: str = "event_id",

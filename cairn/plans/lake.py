@@ -90,6 +90,25 @@ SOURCES = {
 }
 
 
+LAKE_TABLES = [*SOURCES, "route_closures"]
+
+TELEMETRY_SCHEMA = "reading_id bigint, timestamp timestamp, {} string, route_id string, altitude_m double"
+SENSOR_SOURCES = {
+    "telemetry_climbers": Source("telemetry_climbers", "telemetry/climbers/year=", DAY_FOLDERS, "parquet",
+                                 TELEMETRY_SCHEMA.format("climber_id") + ", heart_rate int"),
+    "telemetry_guides": Source("telemetry_guides", "telemetry/guides/year=", DAY_FOLDERS, "parquet", TELEMETRY_SCHEMA.format("guide_id")),
+    "weather_routes": Source("weather_routes", "weather/routes/year=", DAY_FOLDERS, "parquet",
+                             "reading_id bigint, timestamp timestamp, route_id string, condition string, temperature_c double, wind_kmh double"),
+    "weather_sensors": Source("weather_sensors", "weather/sensors/year=", DAY_FOLDERS, "parquet",
+                              "reading_id bigint, timestamp timestamp, sensor_id string, temperature_c double, precipitation_mm double"),
+}
+STORES_SCHEMA = "store_id string, name string, warehouse_id string"
+SEEDS_SCHEMA = "id string, sheet string, name string, length_km double, top_m double, home_route_id string, capacity bigint"
+# The tables that the seed sheets become, each with its own columns.
+SEED_TABLES = {"routes": ["id", "name", "length_km", "top_m"], "guides": ["id", "name", "home_route_id"],
+               "warehouses": ["id", "name", "capacity"]}
+
+
 # --- run events -------------------------------------------------------------------------------
 
 def record_run(spark: SparkSession, events_path: str, flow: str, succeeded: bool = True) -> None:
@@ -182,8 +201,8 @@ def film_transform_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     store = fresh_dir(spark, "film_flows")
     events = f"{store}/run_events"
-    film_extract_load(spark, table_path(tables_dir, "films"), table_path(tables_dir, "genres"),
-                      table_path(tables_dir, "languages"), f"{store}/load", events)
+    Q.report(film_extract_load(spark, table_path(tables_dir, "films"), table_path(tables_dir, "genres"),
+                               table_path(tables_dir, "languages"), f"{store}/load", events))
     if not latest_run_succeeded(spark, events, "extract-load"):
         raise RuntimeError("the film load flow has not succeeded; the transform does not start")
     read = spark.read.parquet
@@ -267,7 +286,7 @@ def load_store_feedback(spark: SparkSession, lake_root: str, store_path: str) ->
 
 def route_closure_rows(spark: SparkSession, path: str) -> DataFrame:
     """The closure sheet with snake_case column names and its dates read."""
-    sheet = normalize_names(read_csv(spark, path, ROUTE_CLOSURES_SCHEMA, multi_line=False))
+    sheet = normalize_names(read_csv(spark, path, ROUTE_CLOSURES_SCHEMA))
     dated = sheet.withColumns({"start_date": parse_ymd_date("start_date"), "end_date": parse_ymd_date("end_date")})
     return dated.select("route_id", "start_date", "end_date", "reason")
 
@@ -278,19 +297,20 @@ def load_route_closures(spark: SparkSession, path: str, store_path: str) -> Data
 
 
 def lake_extract_load(spark: SparkSession, lake_root: str, closures_path: str, store_dir: str,
-                      events_path: str | None = None) -> DataFrame:
+                      events_path: str | None = None, feedback_root: str | None = None) -> DataFrame:
     """The hourly lake load flow: stores every source and reports the six social feed checks.
 
     The eleven sources are independent, so their writes run as concurrent
-    jobs. Records in the run-event table whether the flow succeeded, which decides
+    jobs. ``feedback_root`` names the lake that holds the feedback, if it is another one. Records in the run-event table whether the flow succeeded, which decides
     whether the transform flows start.
     """
     tables = {name: (partial(purchase_channel_rows, spark, lake_root, channel), f"{store_dir}/{name}")
               for channel, name in CHANNEL_TABLES.items()}
     tables.update({feed: (partial(feed_rows, spark, lake_root, feed), f"{store_dir}/{feed}") for feed in FEEDS})
-    tables["feedback_climbers"] = (partial(climber_feedback_rows, spark, lake_root), f"{store_dir}/feedback_climbers")
-    tables["feedback_website"] = (partial(website_feedback_rows, spark, lake_root), f"{store_dir}/feedback_website")
-    tables["feedback_stores"] = (partial(store_feedback_rows, spark, lake_root), f"{store_dir}/feedback_stores")
+    feedback = feedback_root or lake_root
+    tables["feedback_climbers"] = (partial(climber_feedback_rows, spark, feedback), f"{store_dir}/feedback_climbers")
+    tables["feedback_website"] = (partial(website_feedback_rows, spark, feedback), f"{store_dir}/feedback_website")
+    tables["feedback_stores"] = (partial(store_feedback_rows, spark, feedback), f"{store_dir}/feedback_stores")
     tables["route_closures"] = (partial(route_closure_rows, spark, closures_path), f"{store_dir}/route_closures")
     with recorded_run(spark, events_path, "extract-load"):
         return materialize(feed_checks(materialize_many(tables)), f"{store_dir}/_checks")
@@ -310,6 +330,33 @@ def purchases_transform_after_load(spark: SparkSession, lake_root: str, closures
                                read(f"{store_dir}/lake/sales_vendors"), f"{store_dir}/transform", expected_rows)
 
 
+# --- telemetry, weather and seeds ---------------------------------------------------------------
+
+def split_sheets(rows: DataFrame, store_dir: str, tables: dict[str, list[str]] = SEED_TABLES, by: str = "sheet") -> dict[str, DataFrame]:
+    """Stores one sheet as several tables, each with its own columns, in a single pass over the rows.
+
+    ``tables`` names the columns of each value of ``by``; rows with another value are stored as well,
+    but belong to no table.
+    """
+    rows.write.mode("overwrite").partitionBy(by).parquet(store_dir)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(store_dir)
+    return {name: stored.where(F.col(by) == name).select(columns) for name, columns in tables.items()}
+
+
+def load_sensors_and_seeds(spark: SparkSession, lake_root: str, seeds_path: str, stores_path: str, store_dir: str) -> dict[str, DataFrame]:
+    """Stores the telemetry, weather and seed sources unchanged as eight tables, repeats included.
+
+    The route, guide and warehouse sheets come as one file and are split while they are written.
+    """
+    plain = {name: (partial(_source_rows, spark, lake_root, source), f"{store_dir}/{name}") for name, source in SENSOR_SOURCES.items()}
+    plain["stores"] = (partial(read_auto, spark, stores_path, STORES_SCHEMA), f"{store_dir}/stores")
+    return {**materialize_many(plain), **split_sheets(read_auto(spark, seeds_path, SEEDS_SCHEMA), f"{store_dir}/seeds")}
+
+
+def _source_rows(spark: SparkSession, lake_root: str, source: Source) -> DataFrame:
+    return source.read(spark, lake_root).select(*_columns(source.schema))
+
+
 # --- profiles -----------------------------------------------------------------------------------
 
 RAW_TABLES = ["films", "genres", "languages", "web_purchases", "store_purchases", "vendor_purchases", "social_posts",

@@ -25,9 +25,9 @@ def read_flow_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def downstream_triggers(events: DataFrame, rules: DataFrame | None = None) -> DataFrame:
     """One row per distinct event and the action each matching automation rule starts."""
-    distinct_events = with_flow(events.dropDuplicates(["event_id"]))
-    matched = match_events(distinct_events, rules if rules is not None else default_rules(events.sparkSession))
-    return matched.select(*TRIGGER_COLUMNS)
+    read = with_flow(events).select("event_id", "ts", "type", "flow")
+    matched = match_events(read, rules if rules is not None else default_rules(events.sparkSession))
+    return matched.select(*TRIGGER_COLUMNS).dropDuplicates(["event_id", "automation", "action", "target"])
 
 
 def run_status_transitions(events: DataFrame) -> DataFrame:

@@ -127,9 +127,9 @@ def stream_run_triggers(spark: SparkSession, landing: str, target: str, checkpoi
     rule_table = rules if rules is not None else default_rules(spark)
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        events = with_flow(batch.dropDuplicates(["event_id"]))
-        actions = (match_events(events, rule_table)
+        actions = (match_events(with_flow(batch).select("event_id", "ts", "type", "flow"), rule_table)
                    .select("event_id", "ts", "automation", "action", "target")
+                   .dropDuplicates(["event_id", "automation", "action", "target"])
                    .withColumn("day", utc_day("ts")))
         stored = read_if_exists(spark, target)
         if stored is not None:

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["films", "genres", "languages", "web_purchases", "store_purchases", "vendor_purchases", "social_posts",
-          "feedback", "flow_runs", "route_closures", "stores", "climber_telemetry", "guide_telemetry", "sensor_weather", "route_weather"]
+          "feedback", "flow_runs", "route_closures", "stores", "climber_telemetry", "guide_telemetry", "sensor_weather", "route_weather", "seeds"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cairn.operators.ordered import in_order, split_keys, with_latest, with_running_total
-from cairn.plans import climbs
+from cairn.plans import climbs, runs
 
 START = dt.datetime(2025, 3, 1, 22, tzinfo=dt.timezone.utc)
 
@@ -90,3 +90,18 @@ def test_latest_reports_cross_ranges(spark):
         want[key] = (n + 1, max(wind or 0.0, report[4]), min(cold or 0.0, report[5])) if report else (n + 1, None, None)
     assert {(r.climber_id, r.route_id, r.day, r.condition): (r.readings, r.max_wind_kmh, r.min_temperature_c)
             for r in got.collect()} == want
+
+
+def test_run_labels_of_one_busy_day(spark):
+    rng = random.Random(4)
+    kinds = {"FlowRunSuccess": "success", "FlowRunError": "error"}
+    events = [(i, START + dt.timedelta(seconds=rng.randrange(600)), rng.choice([*kinds, "FlowRunStart"]),
+               '{"data":{"flow":"%s"}}' % rng.choice(["load"] * 9 + ["other"])) for i in range(800)]
+    table = spark.createDataFrame(events + events[::5], "event_id long, ts timestamp, type string, event string")
+    got = {r.event_id: (r.status, r.previous_status) for r in runs.run_status_transitions(table).collect()}
+    want, last = {}, {}
+    for i, _, kind, body in sorted(events, key=lambda e: (e[1], e[0])):
+        if kind in kinds:
+            want[i] = kinds[kind], last.get(body)
+            last[body] = kinds[kind]
+    assert got == want

@@ -43,8 +43,8 @@ def test_release_trends_scan_films_once(spark, data_root):
     assert "ReadSchema: struct<release_date:string>" in plan
 
 
-def test_run_labels_shuffle_runs_once_by_flow_and_day(spark, data_root):
-    plan = plan_of(runs.run_status_transitions(runs.read_flow_runs(spark, os.path.join(data_root, "sf0.01"))))
+def test_failure_streaks_shuffle_runs_once_by_flow_and_day(spark, data_root):
+    plan = plan_of(runs.run_failure_streaks(runs.read_flow_runs(spark, os.path.join(data_root, "sf0.01"))))
     assert any("REPARTITION_BY_COL" in line and "_day" in line for line in plan.splitlines())
     assert "hashpartitioning(event_id" not in plan
 
