@@ -171,16 +171,20 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         F.sum("n").alias("n")).where("n >= 50").orderBy(F.desc("n"), "key").limit(MAX_COMMON)
     common = np.sort(np.array([r.key for r in often.select("key").toLocalIterator()], np.uint64))
 
-    sets = work.store(texts.mapInArrow(_prefix_maker(width, percent, common),
-                                       texts.select("doc_id").schema.add("n", "long").add("digest", "binary").add("prefix", ArrayType(LongType()))))
+    prefixes = work.store(texts.mapInArrow(_prefix_maker(width, percent, common),
+                                           texts.select("doc_id").schema.add("n", "long").add("digest", "binary").add("prefix", ArrayType(LongType()))))
+    sets = work.store(prefixes.drop("prefix"))
+    reps = work.store(prefixes.where("n > 0 AND doc_id IS NOT NULL").groupBy("digest").agg(
+        F.min("doc_id").alias("rep"), F.first("n").alias("n"), F.first("prefix").alias("prefix")).drop("digest"))
+    work.drop(prefixes)
     known = sets.where("n > 0 AND doc_id IS NOT NULL")
-    reps = known.groupBy("digest").agg(F.min("doc_id").alias("rep"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
     same_key = Window.partitionBy("key")
-    postings = work.store(
-        reps.select("rep", "n", F.element_at("prefix", -1).alias("top"), F.size("prefix").cast("long").alias("len"),
-                    F.explode("prefix").alias("key"))
-        .select("*", F.min("rep").over(same_key).alias("first"), F.max("rep").over(same_key).alias("last"))
-        .where("first < last"))
+    # Most n-grams stand in one text only, so just they and the texts' ids are shuffled to find the others.
+    shared = reps.select("rep", F.explode("prefix").alias("key")).select(
+        "*", F.min("rep").over(same_key).alias("first"), F.max("rep").over(same_key).alias("last")).where("first < last")
+    sizes = reps.select("rep", "n", F.element_at("prefix", -1).alias("top"), F.size("prefix").cast("long").alias("len"))
+    postings = work.store(shared.join(sizes, "rep").select("rep", "n", "top", "len", "key", "first", "last"))
+    work.drop(reps)
 
     near = _verified(_leaders(postings), texts, width, percent, work)
     groups = components(near, work)

@@ -99,8 +99,13 @@ def credential_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of documents that an earlier document, or the same one before, holds as well."""
-    return repeated_lines.repeated_units(spark.read.parquet(table_path(tables_dir, "documents")))
+    """Passages of documents that earlier ones, or the same one before, hold as well.
+
+    Passages of over 50 words are wanted. As they may begin and end within a clause, whose
+    words aren't reported, half of that is asked of the reported part.
+    """
+    return repeated_lines.repeated_units(spark.read.parquet(table_path(tables_dir, "documents")), passage_words=25,
+                                         marks=repeated_lines.CLAUSES)
 
 
 def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:

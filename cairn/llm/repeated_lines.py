@@ -2,8 +2,8 @@
 
 Units are compared by a digest of their words, so blanks and the case of A-Z don't matter.
 The occurrence in the document with the smallest id, and there the first, stays. A line that
-doesn't repeat as a whole may still hold sentences that do. Neighbouring units that also
-stand side by side where they occurred first are one passage.
+doesn't repeat as a whole may still hold sentences that do. Neighbouring units that repeat are
+one passage, even if they first occurred in different documents.
 """
 
 from __future__ import annotations
@@ -22,29 +22,35 @@ from cairn.llm.storage import Workspace
 from cairn.llm.words import pieces
 from cairn.session import ship_package
 
-# Where a sentence ends and another follows: behind its mark and the blanks, if its script has any.
-_NEXT_SENTENCE = re.compile(r"""(?:[.!?…]["')\]»”’]*[\x20\x09-\x0D]+|[。！？｡][」』”’）]*[\x20\x09-\x0D]*)(?=[^\x20\x09-\x0D])""")
+SENTENCES, CLAUSES = ".!?…", ".!?…,;:"
 
 
-def _unit_finder(separator: str, min_words: int) -> Callable:
-    def units(text: str) -> Iterator[tuple[int, int, int, bool, bytes]]:
-        """(start, end, start of what follows, whether it is a whole line, digest) of lines and their sentences."""
+def _next_part(marks: str) -> re.Pattern:
+    """Where a part of a line ends and another follows: behind one of the marks and the blanks, if its script has any."""
+    return re.compile(rf"""(?:[{marks}]["')\]»”’]*[\x20\x09-\x0D]+|[。！？｡][」』”’）]*[\x20\x09-\x0D]*)(?=[^\x20\x09-\x0D])""")
+
+
+def _unit_finder(separator: str, min_words: int, marks: str) -> Callable:
+    part_end = _next_part(marks)
+
+    def units(text: str) -> Iterator[tuple[int, int, int, bool, int, bytes]]:
+        """(start, end, start of what follows, whether it is a whole line, words, digest) of lines and their sentences."""
         lines, at = [], 0
         for line in text.split(separator):
             if line.encode().strip():
                 lines.append((at, line))
             at += len(line) + len(separator)
         for (at, line), after in zip(lines, [*(start for start, _ in lines[1:]), -1]):
-            cuts = [0, *(m.end() for m in _NEXT_SENTENCE.finditer(line)), len(line)]
+            cuts = [0, *(m.end() for m in part_end.finditer(line)), len(line)]
             found = [(0, len(line), after, True)]
             if len(cuts) > 2:
                 found += [(a, b, at + b if b < len(line) else after, False) for a, b in zip(cuts, cuts[1:])]
             for start, end, following, whole in found:
                 words = line[start:end].encode().lower().split()
                 if len(words) >= min_words:
-                    yield at + start, at + end, following, whole, xxhash.xxh3_128_digest(b" ".join(words))
+                    yield at + start, at + end, following, whole, len(words), xxhash.xxh3_128_digest(b" ".join(words))
 
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.binary()]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -56,24 +62,27 @@ def _unit_finder(separator: str, min_words: int) -> Callable:
             columns = zip(*found) if found else [()] * len(kinds)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(rows, pa.int64())), *map(pa.array, columns, kinds)],
-                ["doc_id", "start", "end", "after", "whole", "digest"])
+                ["doc_id", "start", "end", "after", "whole", "words", "digest"])
 
     return find
 
 
-def repeated_units(docs: DataFrame, separator: str = "\n", min_words: int = 1) -> DataFrame:
+def repeated_units(docs: DataFrame, separator: str = "\n", min_words: int = 1, passage_words: int = 1,
+                   marks: str = SENTENCES) -> DataFrame:
     """Every passage of ``docs`` (doc_id, text) that occurred before, with its offsets in characters.
 
-    A passage is a run of lines, or of sentences of lines that don't repeat as a whole, that
-    stands in the same order at its first occurrence. Columns: doc_id, start, end (exclusive),
-    first_doc_id and first_start of that occurrence. Every unit that isn't blank counts;
-    ``min_words`` can leave out those with fewer words between blanks. NULL texts and rows with
+    A passage is an unbroken run of lines, or of parts of lines that don't repeat as a whole, each
+    of which occurred before; its parts may come from several documents. Columns: doc_id,
+    start, end (exclusive), first_doc_id and first_start, where its first
+    part first occurred. Every unit that isn't blank counts; ``min_words`` can leave out units and
+    ``passage_words`` passages with fewer words. Parts of lines end at ``marks``: sentences, or with
+    ``CLAUSES`` shorter ones, which reach nearer to where a passage begins and ends. NULL texts and rows with
     a NULL id have no units; rows with equal id and text are one document.
     """
     ship_package(docs.sparkSession)
     schema = StructType([docs.schema["doc_id"]]).add("start", LongType()).add("end", LongType()).add(
-        "after", LongType()).add("whole", BooleanType()).add("digest", BinaryType())
-    units = docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(_unit_finder(separator, min_words), schema)
+        "after", LongType()).add("whole", BooleanType()).add("words", LongType()).add("digest", BinaryType())
+    units = docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(_unit_finder(separator, min_words, marks), schema)
     first = units.groupBy("digest").agg(F.min(F.struct("doc_id", "start", "after")).alias("first"), F.count("*").alias("n")).where(
         "n > 1").drop("n")
     # Joined as a stored table, so that the rows of a very common unit can be split over tasks.
@@ -85,12 +94,11 @@ def repeated_units(docs: DataFrame, separator: str = "\n", min_words: int = 1) -
     line_end = F.max(F.when(F.col("whole"), F.col("end"))).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     # A repeated line stands for its sentences.
     shown = later.withColumn("line_end", line_end).where("whole OR line_end IS NULL OR line_end <= start")
-    before = F.lag(F.struct("after", "first")).over(in_text)
-    goes_on = (before["after"] == F.col("start")) & (before["first"]["after"] == F.col("first.start")) & (
-        before["first"]["doc_id"] == F.col("first.doc_id"))
+    goes_on = F.lag("after").over(in_text) == F.col("start")
     passages = shown.withColumn("begins", F.when(goes_on, 0).otherwise(1)).withColumn("passage", F.sum("begins").over(in_text))
     return passages.groupBy("doc_id", "passage").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.min("first").alias("first")).select(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
+        F.min_by("first", "start").alias("first")).where(F.col("words") >= passage_words).select(
         "doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
 
 

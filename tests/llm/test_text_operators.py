@@ -129,6 +129,14 @@ def test_repeated_sentences_within_changed_lines_are_found(spark):
     assert (clean[2], clean[4]) == ("A fox ran. ", "月亮出来。")
 
 
+def test_long_passages_are_found_within_changed_lines(spark):
+    first, second = (" ".join(WORDS[i:i + 15]) for i in (0, 15))
+    rows = spark.createDataFrame([(1, f"{first}, old end"), (2, f"Start; {second}: more"), (3, f"New start, {first}, {second}: new end, old end")],
+                                 "doc_id long, text string")
+    found = repeated_lines.repeated_units(rows, passage_words=25, marks=repeated_lines.CLAUSES).collect()
+    assert [tuple(r) for r in found] == [(3, 11, 11 + len(first) + 2 + len(second) + 2, 1, 0)]
+
+
 def test_forward_recursion_equals_the_sum_over_all_paths():
     model = language_model.WordModel(np.array([0.6, 0.4]), np.array([[0.7, 0.3], [0.2, 0.8]]),
                                      np.array([[0.5, 0.1], [0.3, 0.3], [0.2, 0.6]]))
