@@ -27,7 +27,7 @@ from cairn.llm.storage import Workspace
 from cairn.llm.words import batches_of, joined, pieces
 from cairn.session import ship_package
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 MAX_KNOWN = 1_000_000  # frequent groups that every task looks up by itself; more are joined by shuffling
 
 _CUT = b"\xff"  # occurs in no UTF-8 text
@@ -153,7 +153,8 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5)
         found.append(phrases)
         shorter = phrases
         if length < max_words:
-            longer = work.store(_longer(relation, frequent.select("id", *keys), keys))
+            with batches_of(docs.sparkSession, 1):  # a row is a whole block
+                longer = work.store(_longer(relation, frequent.select("id", *keys), keys))
             work.drop(relation)
             relation, keys = longer, ["left", "right"]
     found[-1] = found[-1].withColumn("open", F.lit(None).cast("boolean"))
