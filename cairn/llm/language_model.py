@@ -5,8 +5,8 @@ one of their own, longer ones to that of their ending. A hidden Markov model gen
 classes, and each class its words by their counts in the corpus plus one, with one more
 count for all unknown words. This covers any vocabulary with a model of fixed size.
 
-Training is Baum-Welch: tasks compute the expected counts of their part of the corpus,
-and Spark adds them up by slices. A few passes over a small sample only find the starting
+Training is Baum-Welch over whole texts: tasks compute the expected counts of their part of
+the corpus, and Spark adds them up by slices. A few passes over a small sample only find the starting
 point; the passes that make the model, and all word counts, cover every training text.
 Scores come from the scaled forward recursion over whole texts, so they are exact.
 """
@@ -33,8 +33,8 @@ CLASSES = 1 << 14
 SLICE = 1 << 13
 END = b"\n"  # no word holds a line break
 MAX_FREQUENT = 400_000  # words whose counts every task holds: 6 MB; the others are joined
-WINDOW = 64
 START_TOKENS = 400_000
+START_RUN = 64
 
 
 @dataclass(frozen=True)
@@ -79,34 +79,96 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(list(counts.values()), pa.int64())], ["word", "class", "n"])
 
 
-def expected_counts(model: WordModel, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch counts (first, move, emit) of windows of classes, one in each row."""
-    rows, width = classes.shape
+def _by_length(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs from the longest to the shortest, and how many of them reach each place."""
+    order = np.argsort(-lengths, kind="stable")
+    return order, np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), side="left")
+
+
+def _expected(model: WordModel, before: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """States expected at the first place of each stretch."""
+    return np.where((number == 0)[:, None], model.first, before @ model.move)
+
+
+def _carried(model: WordModel, classes: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
+             number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each stretch takes over: the states before its first place (0 if it begins a run), and weights of its last ones.
+
+    ``number`` counts the stretches of a run from 0. Each stretch becomes one matrix from its
+    first states to its last, all of them at once; the runs then only go from stretch to stretch.
+    """
     states = len(model.first)
-    seen = model.emit[classes]  # rows, width, states
-    forward = np.empty((width, rows, states))
-    scale = np.empty((width, rows, 1))
-    at = np.broadcast_to(model.first, (rows, states))
-    for t in range(width):
-        at = (at @ model.move if t else at) * seen[:, t]
-        scale[t] = at.sum(1, keepdims=True)
-        at = at / scale[t]
-        forward[t] = at
-    move = np.zeros((states, states))
-    emit = np.zeros((len(model.emit), states))
-    back = np.ones((rows, states))
-    for t in range(width - 1, -1, -1):
-        share = forward[t] * back
-        forward_t = forward[t - 1] if t else None
-        ahead = seen[:, t] * back / scale[t]
+    before = np.zeros((len(sizes), states))
+    weights = np.ones((len(sizes), states))
+    last = np.append(number[1:] == 0, True)
+    long = np.flatnonzero(~(last & (number == 0)))
+    if not len(long):
+        return before, weights
+    order, running = _by_length(sizes[long])
+    begin = starts[long][order]
+    across = np.tile(np.eye(states), (len(long), 1, 1))
+    for t, rows in enumerate(running):
+        at = across[:rows]
         if t:
-            move += forward_t.T @ ahead
-            back = ahead @ model.move.T
-        forward[t] = share
-    flat = classes.T.ravel()
-    for k in range(states):
-        emit[:, k] = np.bincount(flat, forward[:, :, k].ravel(), len(model.emit))
-    return forward[0].sum(0), move * model.move, emit
+            at = (at.reshape(-1, states) @ model.move).reshape(at.shape)
+        seen = model.emit[classes[begin[:rows] + t]]
+        at = at * (seen / seen.max(1, keepdims=True))[:, None]
+        across[:rows] = at if t % 8 else at / at.max((1, 2), keepdims=True)
+    place = np.empty(len(sizes), np.int64)
+    place[long[order]] = np.arange(len(long))
+    by_number = np.argsort(number, kind="stable")
+    cuts = np.searchsorted(number[by_number], np.arange(1, number.max() + 2))
+    steps = [by_number[i:j] for i, j in zip(cuts, cuts[1:])]  # second stretches, third ones, ...
+    for now in steps:
+        at = np.einsum("rk,rkl->rl", _expected(model, before[now - 1], number[now - 1]), across[place[now - 1]])
+        before[now] = at / at.sum(1, keepdims=True)
+    for now in reversed(steps):
+        behind = np.einsum("rkl,rl->rk", across[place[now]], weights[now]) @ model.move.T
+        weights[now - 1] = behind / behind.sum(1, keepdims=True)
+    return before, weights
+
+
+def expected_counts(model: WordModel, classes: np.ndarray, lengths: np.ndarray,
+                    stretch: int = 256, block: int = 500) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Baum-Welch counts (first, move, emit) of the whole runs that ``classes`` holds one after another.
+
+    Runs are worked on in stretches, ``block`` of them at a time, which take over the states
+    of their neighbours. So long runs need little memory and time, and the counts are the
+    same for every ``stretch``.
+    """
+    parts = -(-lengths // stretch)
+    number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    starts = np.repeat(np.cumsum(lengths) - lengths, parts) + number * stretch
+    sizes = np.minimum(stretch, np.repeat(lengths, parts) - number * stretch)
+    before, weights = _carried(model, classes, starts, sizes, number)
+    states = len(model.first)
+    first, move, emit = np.zeros(states), np.zeros((states, states)), np.zeros((len(model.emit), states))
+    order, _ = _by_length(sizes)
+    for now in (order[i : i + block] for i in range(0, len(order), block)):
+        _, running = _by_length(sizes[now])
+        ats, seens, scales, met = [], [], [], []
+        for t, rows in enumerate(running):
+            met.append(classes[starts[now[:rows]] + t])
+            seens.append(model.emit[met[-1]])
+            at = (ats[-1][:rows] @ model.move if t else _expected(model, before[now], number[now])) * seens[-1]
+            scales.append(at.sum(1, keepdims=True))
+            ats.append(at / scales[-1])
+        back = np.empty((0, states))
+        for t in range(len(running) - 1, -1, -1):
+            ending = weights[now[len(back) : running[t]]]
+            ending = ending / (ending * ats[t][len(back) :]).sum(1, keepdims=True)
+            back = np.concatenate([back, ending])
+            ahead = seens[t] * back / scales[t]
+            ats[t] = ats[t] * back
+            if t:
+                move += (ats[t - 1][: len(back)]).T @ ahead
+                back = ahead @ model.move.T
+        move += before[now].T @ ahead  # from the stretches before these
+        first += ats[0][number[now] == 0].sum(0)
+        share, found = np.concatenate(ats), np.concatenate(met)
+        for k in range(states):
+            emit[:, k] += np.bincount(found, share[:, k], len(emit))
+    return first, move * model.move, emit
 
 
 def updated(counts: tuple[np.ndarray, np.ndarray, np.ndarray], usual: np.ndarray) -> WordModel:
@@ -118,29 +180,18 @@ def updated(counts: tuple[np.ndarray, np.ndarray, np.ndarray], usual: np.ndarray
     return WordModel(first / first.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(0))
 
 
-def _windows(tokens: np.ndarray) -> Iterator[np.ndarray]:
-    """All classes of a stream, in blocks of rows of WINDOW classes; the last row may be shorter."""
-    whole = len(tokens) // WINDOW * WINDOW
-    block = 500 * WINDOW
-    for at in range(0, whole, block):
-        yield tokens[at : min(at + block, whole)].reshape(-1, WINDOW)
-    if whole < len(tokens):
-        yield tokens[whole:].reshape(1, -1)
-
-
 def _expectation(shared) -> Callable:
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         total = None
-        for batch in batches:
-            stream = b"".join(batch.column("classes").to_pylist())
-            for window in _windows(np.frombuffer(stream, np.uint16)):
-                counts = expected_counts(model, window)
-                total = counts if total is None else tuple(a + b for a, b in zip(total, counts))
+        for batch in pieces(batches, 2 << 20, "classes"):
+            texts = [np.frombuffer(x, np.uint16) for x in texts_of(batch, "classes")]
+            counts = expected_counts(model, np.concatenate(texts), np.array([len(x) for x in texts]))
+            total = counts if total is None else tuple(a + b for a, b in zip(total, counts))
         if total is not None:
             flat = np.concatenate([x.ravel() for x in total])
-            pieces = [flat[i : i + SLICE].tobytes() for i in range(0, len(flat), SLICE)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array(pieces)], ["slice", "counts"])
+            parts = [flat[i : i + SLICE].tobytes() for i in range(0, len(flat), SLICE)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts)], ["slice", "counts"])
 
     return expect
 
@@ -151,21 +202,24 @@ def _added(frame: pd.DataFrame) -> pd.DataFrame:
 
 
 def starting_model(tokens: np.ndarray, usual: np.ndarray, states: int, steps: int = 25) -> WordModel:
-    """A model fitted to a short stream of classes, from a random start."""
+    """A model fitted to a short stream of classes, from a random start.
+
+    The stream is cut into short runs, so that few steps go through all of them. Training
+    on the whole texts replaces all that this model says.
+    """
+    lengths = np.full(-(-len(tokens) // START_RUN), START_RUN)
+    lengths[-1:] -= lengths.sum() - len(tokens)
     rng = np.random.default_rng(3)
     emit = (usual[:, None] + 1e-9) * rng.uniform(0.5, 1.5, (len(usual), states))
     move = np.eye(states) * 4 + 1
     model = WordModel(np.full(states, 1 / states), move / move.sum(1, keepdims=True), emit / emit.sum(0))
-    for _ in range(steps):
-        parts = [expected_counts(model, w) for w in _windows(tokens)]
-        if not parts:
-            break
-        model = updated(tuple(sum(x) for x in zip(*parts)), usual)
+    for _ in range(steps if len(tokens) else 0):
+        model = updated(expected_counts(model, tokens, lengths), usual)
     return model
 
 
 def train_model(classes: DataFrame, usual: np.ndarray, states: int = 8, passes: int = 2) -> WordModel:
-    """Baum-Welch over all ``classes`` (binary streams of 16-bit classes, each ending in an end token)."""
+    """Baum-Welch over all ``classes`` (one binary stream of 16-bit classes for each whole text)."""
     spark = classes.sparkSession
     sample, size = [], 0
     for row in classes.select("classes").limit(4000).toLocalIterator():
@@ -188,9 +242,8 @@ def train_model(classes: DataFrame, usual: np.ndarray, states: int = 8, passes:
 
 def log_likelihoods(model: WordModel, classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Log10 probability of each of the runs that ``classes`` holds one after another."""
-    order = np.argsort(-lengths, kind="stable")
+    order, running = _by_length(lengths)
     starts = (np.cumsum(lengths) - lengths)[order]
-    running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), side="left")
     out = np.zeros(len(lengths))
     at = np.broadcast_to(model.first, (len(lengths), len(model.first)))
     for t, rows in enumerate(running):

@@ -1,7 +1,11 @@
 """The text operators on small invented tables, against brute force, round trips or exact rules."""
 
+from collections import Counter
+from itertools import product
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cairn.llm import (chat, credentials, decontamination, language_model, mixing, ngram_join, queries, repeated_lines,
                        sharding, simhash, toxicity)
@@ -147,6 +151,45 @@ def test_forward_recursion_equals_the_sum_over_all_paths():
     assert got[0] == pytest.approx(np.log10(total))
 
 
+def test_expected_counts_equal_the_sum_over_all_paths_whatever_the_stretch():
+    rng = np.random.default_rng(4)
+    model = language_model.WordModel(np.array([0.6, 0.4]), np.array([[0.7, 0.3], [0.2, 0.8]]), rng.dirichlet(np.ones(3), 2).T)
+    runs = [rng.integers(0, 3, n) for n in (5, 1, 7, 2, 7)]
+    first, move, emit = np.zeros(2), np.zeros((2, 2)), np.zeros((3, 2))
+    for run in runs:
+        weights = {}
+        for path in product((0, 1), repeat=len(run)):
+            chance = model.first[path[0]] * np.prod([model.move[x] for x in zip(path, path[1:])])
+            weights[path] = chance * np.prod([model.emit[x] for x in zip(run, path)])
+        for path, weight in weights.items():
+            share = weight / sum(weights.values())
+            first[path[0]] += share
+            for x in zip(path, path[1:]):
+                move[x] += share
+            for x in zip(run, path):
+                emit[x] += share
+    for stretch in (1, 3, 7, 64):
+        got = language_model.expected_counts(model, np.concatenate(runs), np.array([*map(len, runs)]), stretch)
+        for a, b in zip(got, (first, move, emit)):
+            np.testing.assert_allclose(a, b)
+
+
+def test_text_scores_count_words_like_a_plain_loop(spark):
+    texts = ["a b a", "B c\tc", None, "", "never seen", "a " * 300]
+    rows = [(i, i == 4, t) for i, t in enumerate(texts)]
+    got = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, held_out boolean, text string"),
+                                     F.expr("NOT held_out"), states=2).collect()
+    words = {i: [*(t or "").lower().split(), "\n"] for i, _, t in rows}
+    counts = Counter(w for i, _, _ in rows if i != 4 for w in words[i])
+    total = sum(counts.values())
+    assert len(got) == len(rows)
+    for r in got:
+        base = sum(np.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words[r.doc_id])
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (
+            len(words[r.doc_id]), sum(w in counts for w in words[r.doc_id]), total)
+        assert r.base_score == pytest.approx(base) and r.score < 0
+
+
 def test_toxic_words_are_learned(spark):
     rng = np.random.default_rng(2)
     rows = [(i, " ".join(rng.choice(WORDS, 30)) + (" vile" if i % 5 == 0 else "")) for i in range(300)]
