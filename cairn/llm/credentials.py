@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cairn.llm.storage import unused
+
 _VALUE = r"""["']?\x20*[:=]\x20*["']?"""
 #: Pattern of each kind, in the order in which kinds at the same place are listed.
 PATTERNS = {
@@ -83,8 +85,9 @@ def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
     rank = F.array_position(F.array(*map(F.lit, PATTERNS)), F.col("kind"))
     listed = kept.groupBy("doc_id", "digest").agg(
         F.array_sort(F.collect_list(F.struct("start", rank.alias("rank"), "kind", "end"))).alias("found"))
-    listed = listed.select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), F.transform(
+    key, mark = unused(docs, "_id"), unused(docs, "_digest")
+    listed = listed.select(F.col("doc_id").alias(key), F.col("digest").alias(mark), F.transform(
         "found", lambda x: F.struct(x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end"))).alias("spans"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_digest"))
+    same = F.col("doc_id").eqNullSafe(F.col(key)) & (F.xxhash64("text") == F.col(mark))
     none = F.array().cast(listed.schema["spans"].dataType)
     return docs.join(listed, same, "left").select(*docs.columns, F.coalesce("spans", none).alias("spans"))

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.llm.storage import Workspace
+from cairn.llm.storage import Workspace, unused
 from cairn.session import ship_package
 
 BLOCK_WORDS = 500_000  # words of one automaton, some 300 MB in a task at most
@@ -160,17 +160,11 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """Adds to each row of ``docs`` its ``n_words``, the ``hits`` and the ``items`` found in ``text``.
-
-    ``hits`` are the places of matching words, as flat pairs of first and past-last place;
-    ``items`` are sorted item ids as text. NULL and blank texts have no words. Existing
-    columns of these names are replaced. Items with a NULL id match as the id ``''``.
-    """
+def _matched(docs: DataFrame, items: DataFrame, window: int, column: str) -> DataFrame:
+    """``docs`` with what ``find_contamination`` finds, as one struct in the new ``column``."""
     spark = docs.sparkSession
     ship_package(spark)
-    kept = docs.drop("n_words", "hits", "items")
-    found = kept.withColumn("found", F.lit(None).cast("struct<n_words: long, hits: array<long>, items: array<string>>"))
+    found = docs.withColumn(column, F.lit(None).cast("struct<n_words: long, hits: array<long>, items: array<string>>"))
     work = Workspace(spark, "contamination")
     for number, automaton in enumerate(item_blocks(items, window)):
         shared = spark.sparkContext.broadcast(automaton)
@@ -189,8 +183,20 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> D
 
         if number:  # Stored in between, so that a task holds one automaton at a time.
             found = work.store(found)
-        found = found.withColumn("found", match(F.col("text").cast("binary"), "found.hits", "found.items"))
-    return found.select(*kept.columns, "found.*")
+        found = found.withColumn(column, match(F.col("text").cast("binary"), f"{column}.hits", f"{column}.items"))
+    return found
+
+
+def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+    """Adds to each row of ``docs`` its ``n_words``, the ``hits`` and the ``items`` found in ``text``.
+
+    ``hits`` are the places of matching words, as flat pairs of first and past-last place;
+    ``items`` are sorted item ids as text. NULL and blank texts have no words. Existing
+    columns of these names are replaced. Items with a NULL id match as the id ``''``.
+    """
+    kept = docs.drop("n_words", "hits", "items")
+    column = unused(kept, "found")
+    return _matched(kept, items, window, column).select(*kept.columns, f"{column}.*")
 
 
 def hit_words(hits: str) -> Column:
@@ -214,13 +220,15 @@ def remove_contamination(docs: DataFrame, items: DataFrame, window: int = 10, ma
     Documents with more than ``max_coverage`` of their words in such passages are dropped.
     All others keep their columns; texts without a match stay as they are.
     """
-    found = find_contamination(docs, items, window)
+    column = unused(docs, "found")
+    found = _matched(docs, items, window, column)
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, hits: pd.Series) -> pd.Series:
         return pd.Series([cut_words(t, h.tolist()).decode() for t, h in zip(texts, hits)], dtype=object)
 
-    hit = F.size("hits") > 0
+    hits = f"{column}.hits"
+    hit = F.size(hits) > 0
     clean = found.where(~hit).select(docs.columns)
-    leaked = found.where(hit & (hit_words("hits") <= F.col("n_words") * max_coverage))
-    return clean.unionByName(leaked.withColumn("text", cut(F.col("text").cast("binary"), "hits")).select(docs.columns))
+    leaked = found.where(hit & (hit_words(hits) <= F.col(f"{column}.n_words") * max_coverage))
+    return clean.unionByName(leaked.withColumn("text", cut(F.col("text").cast("binary"), hits)).select(docs.columns))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from cairn.llm.storage import Workspace
+from cairn.llm.storage import Workspace, unused
 from cairn.operators.lookup import bounded_broadcast
 from cairn.session import ship_package
 
@@ -144,11 +144,16 @@ def word_count(texts: pd.Series) -> pd.Series:
     return pd.Series([len(t.split()) if t else 0 for t in texts], dtype="int64")
 
 
-def mix(docs: DataFrame, weights: DataFrame, max_copies: int = 3, seed: int = 5) -> DataFrame:
-    """``docs`` (doc_id, source, text and others) with the number of ``copies`` the mix takes of each row."""
+def mix(docs: DataFrame, weights: DataFrame, max_copies: int = 3, seed: int = 5, column: str = "copies") -> DataFrame:
+    """``docs`` (doc_id, source, text and others) with the number of copies the mix takes of each row.
+
+    It stands in ``column``; an existing column of that name is replaced.
+    """
+    docs = docs.drop(column)
+    key, origin = unused(docs, "_id"), unused(docs, "_source")
     ship_package(docs.sparkSession)
     sizes = docs.select("doc_id", "source", word_count(F.col("text").cast("binary")).alias("size"))
     plan = plan_copies(sizes, weights, max_copies, seed).select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copies")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-    return docs.drop("copies").join(plan, same).drop("_id", "_source")
+        F.col("doc_id").alias(key), F.col("source").alias(origin), F.col("copies").alias(column))
+    same = F.col("doc_id").eqNullSafe(F.col(key)) & F.col("source").eqNullSafe(F.col(origin))
+    return docs.join(plan, same).drop(key, origin)

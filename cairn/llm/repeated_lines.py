@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, LongType, StructType
 
-from cairn.llm.storage import Workspace
+from cairn.llm.storage import Workspace, unused
 from cairn.llm.words import pieces
 from cairn.session import ship_package
 
@@ -103,8 +103,12 @@ def repeated_units(docs: DataFrame, separator: str = "\n", min_words: int = 1, p
 
 
 def remove_repeated_units(docs: DataFrame, separator: str = "\n", min_words: int = 1) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text``, and ``removed``: their (start, end) in the old text."""
-    cuts = repeated_units(docs, separator, min_words).groupBy(F.col("doc_id").alias("_id")).agg(
+    """``docs`` with repeated passages cut out of ``text``, and ``removed``: their (start, end) in the old text.
+
+    An existing column ``removed`` is replaced. It is NULL where nothing was cut.
+    """
+    key = unused(docs, "_id")
+    cuts = repeated_units(docs, separator, min_words).groupBy(F.col("doc_id").alias(key)).agg(
         F.array_sort(F.collect_list(F.struct("start", "end"))).alias("removed"))
 
     @F.pandas_udf("string")
@@ -120,6 +124,6 @@ def remove_repeated_units(docs: DataFrame, separator: str = "\n", min_words: int
             out.append("".join([*kept, text[at:]]))
         return pd.Series(out, dtype=object)
 
-    joined = docs.drop("removed").join(cuts, F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    joined = docs.drop("removed").join(cuts, F.col("doc_id") == F.col(key), "left").drop(key)
     clean, repeated = joined.where("removed IS NULL"), joined.where("removed IS NOT NULL")
     return clean.unionByName(repeated.withColumn("text", cut("text", "removed")))

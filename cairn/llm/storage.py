@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared folder, removed once nothing reads them."""
+"""Intermediate tables in the shared folder, removed once nothing reads them, and names for working columns."""
 
 from __future__ import annotations
 
@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from cairn.session import fresh_dir
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores in front as it takes to be no column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 class Workspace:
     """Stores DataFrames as Parquet under one new folder of the shared checkpoint folder.
 

@@ -212,14 +212,20 @@ KEEP_ALL_ROWS = {
     "fingerprints": simhash.fingerprints,
     "mixing": lambda docs: mixing.mix(docs, mixing.cyclic_weights(docs)),
     "sharding": lambda docs: sharding.shuffle_into_shards(docs, 3),
+    "decontamination": lambda docs: decontamination.remove_contamination(docs, docs.selectExpr("doc_id AS item_id", "'none' AS text")),
+    "toxicity": lambda docs: toxicity.score_toxicity(docs, toxicity.ToxicityModel(0.0), "score"),
 }
 
 
 @pytest.mark.parametrize("name", KEEP_ALL_ROWS)
 def test_rows_survive_clashing_columns_nulls_and_empty_tables(spark, name):
-    clashing = ["n", "key", "size", "rep", "digest", "bucket", "hash", "line", "total"]
+    clashing = ["n", "key", "size", "rep", "digest", "bucket", "hash", "line", "total", "_id", "_digest", "_source", "found", "hits",
+                "items", "n_words", "toxicity", "copy"]
     rows = [(1, TEXT, "a"), (2, TEXT, None), (3, None, None), (4, "", "a")]
     odd = spark.createDataFrame(rows, SCHEMA).selectExpr("*", *(f"'x' AS {c}" for c in clashing))
     got = KEEP_ALL_ROWS[name](odd)
     assert sorted(r.doc_id for r in got.collect()) == [1, 2, 3, 4]
+    kept = [c for c in clashing if c in got.columns]
+    assert kept == ([] if name == "ngram_join" else clashing) and got.columns == [*dict.fromkeys(got.columns)]
+    assert {tuple(r) for r in got.select(kept).collect()} == {("x",) * len(kept)}
     assert KEEP_ALL_ROWS[name](odd.limit(0)).collect() == []
