@@ -1,7 +1,8 @@
 """From raw documents to shuffled training shards, in stages.
 
 Each stage takes (spark, docs, tables_dir) and returns what it keeps of the documents it
-is given. ``run`` stores every stage's result in the shared checkpoint folder and reads it
+is given, with the same columns; the last one adds ``shard`` and ``slot``. Empty tables, repeated
+rows, NULLs in any column and further columns of any name are fine. ``run`` stores every stage's result in the shared checkpoint folder and reads it
 back for the next one, so a failure costs one stage at most.
 """
 
@@ -12,24 +13,30 @@ from pyspark.sql import functions as F
 
 from cairn.llm import decontamination, mixing, ngram_join, sharding, toxicity
 from cairn.llm.queries import toxicity_prior
-from cairn.llm.storage import Workspace
+from cairn.llm.storage import Workspace, unused
 from cairn.session import table_path
 
 SHARDS = 40
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps documents with a toxicity below 0.7, learned from the reviewed ones."""
+    """Keeps documents with a toxicity below 0.7, learned from the reviewed ones; those without text stay."""
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
     model = toxicity.train_toxicity(docs, labels.where("toxic = 1"), toxicity_prior(labels))
-    return toxicity.score_toxicity(docs, model, "toxicity").where("toxicity < 0.7").select(docs.columns)
+    score = unused(docs, "toxicity")
+    return toxicity.score_toxicity(docs, model, score).where(F.col(score) < 0.7).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group of near copies."""
-    groups = ngram_join.link_documents(docs)
-    repeated = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    """Keeps the first row of every group of near copies, and all rows without text.
+
+    Rows are told apart by numbers of their own, so repeated and missing ids do no harm.
+    """
+    number = unused(docs, "number")
+    rows = Workspace(spark, "numbered").store(docs.withColumn(number, F.monotonically_increasing_id()))
+    groups = ngram_join.link_documents(rows.select(F.col(number).alias("doc_id"), "text"))
+    repeated = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(number))
+    return rows.join(repeated, number, "left_anti").select(docs.columns)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,12 +47,13 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeats and leaves out documents so that the sources reach their target shares."""
-    mixed = mixing.mix(docs, mixing.cyclic_weights(docs))
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).where("copies > 0").select(docs.columns)
+    copies = unused(docs, "copies")
+    mixed = mixing.mix(docs, mixing.cyclic_weights(docs), column=copies)
+    return mixed.select(F.explode(F.array_repeat(F.struct(*docs.columns), F.col(copies))).alias("row")).select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Deals the documents out to shards in random order."""
+    """Deals the documents out to shards in random order; existing columns ``shard`` and ``slot`` are replaced."""
     return sharding.shuffle_into_shards(docs, SHARDS)
 
 
