@@ -2,8 +2,9 @@
 folder sets, with optional row lineage.
 
 Partitioned sets are addressed like ``<root>/sales/stores/year=`` plus an
-include glob such as ``*/month=*/day=*/*.parquet``. The glob is appended with no
-slash and ``basePath`` is set to the folder above the first partition level, so
+include glob such as ``*/month=*/day=*/*.parquet``. The glob's first part is appended
+with no slash, its last part selects files by name, and the levels between are found as
+partition folders. ``basePath`` is the folder above the first partition level, so
 Spark keeps the ``year``, ``month`` and ``day`` partition columns and prunes
 folders from filters on them.
 """
@@ -82,7 +83,11 @@ def read_partitioned(spark: SparkSession, prefix: str, include: str, fmt: str =
         reader = reader.schema(schema)
     elif csv:
         reader = reader.option("inferSchema", "true")
-    df = reader.load(prefix + include)
+    folders, _, files = include.partition("/")
+    if files:  # Only the first level is expanded here; Spark lists the folders below it in parallel.
+        df = reader.option("pathGlobFilter", posixpath.basename(files)).load(prefix + folders)
+    else:
+        df = reader.load(prefix + include)
     return keep_empty_strings(df) if csv else df
 
 

@@ -7,7 +7,7 @@ the arrival order, late rows and repeats included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.dates import utc_day
@@ -149,29 +149,38 @@ def stream_run_triggers(spark: SparkSession, landing: str, target: str, checkpoi
 def stream_run_status_transitions(spark: SparkSession, landing: str, store_dir: str) -> DataFrame:
     """Keeps run labels current as run events arrive, late events included.
 
-    Distinct runs are kept in a day-partitioned table, from which everything else
-    follows. A batch whose earliest run falls on day d relabels every run from day
-    d on, seeded with each flow's last run before d, and replaces those days of the
-    label table. Running a stopped batch again gives the same labels.
+    Distinct runs are kept in a day-partitioned table, and each flow's last run of every day in
+    a small one beside it. A batch relabels the days on which it has runs and, for each of
+    their flows, the next day with a run; the files of all other days stay as they are.
+    Running a stopped batch again gives the same labels.
     """
-    runs_path, labels_path = f"{store_dir}/runs", f"{store_dir}/labels"
+    runs_path, lasts_path, labels_path = f"{store_dir}/runs", f"{store_dir}/last_runs", f"{store_dir}/labels"
     status = F.when(F.col("type") == "FlowRunSuccess", "success").when(F.col("type") == "FlowRunError", "error")
     last_run = F.max_by(F.struct("event_id", "ts", "status"), F.struct("ts", "event_id"))
+    by_day = Window.partitionBy("flow").orderBy("day")
+
+    def replace_days(rows: DataFrame, path: str) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         runs = (with_flow(batch).withColumn("status", status)
                 .where(F.col("status").isNotNull() & F.col("flow").isNotNull())
                 .select("event_id", "flow", "ts", "status").distinct().withColumn("day", utc_day("ts")))
-        first = runs.agg(F.min("day")).first()[0]
-        if first is None:
+        arrived = [r.day for r in runs.select("day").distinct().collect()]  # bounded by the calendar
+        if not arrived:
             return
         add_new_rows(runs, batch_id, runs_path)
         stored = spark.read.parquet(runs_path).drop("batch")
-        recent = stored.where(F.col("day") >= F.lit(first)).withColumn("_seed", F.lit(False))
-        seed = (stored.where(F.col("day") < F.lit(first)).groupBy("flow").agg(last_run.alias("r"))
-                .select("flow", "r.*").withColumn("day", utc_day("ts")).withColumn("_seed", F.lit(True)))
-        (run_transitions(recent.unionByName(seed)).where(~F.col("_seed")).drop("_seed")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(labels_path))
+        replace_days(stored.where(F.col("day").isin(arrived)).groupBy("flow", "day").agg(last_run.alias("last")), lasts_path)
+        lasts = spark.read.parquet(lasts_path).select(
+            "flow", "day", F.lag("day").over(by_day).alias("day_before"), F.lag("last").over(by_day).alias("before"))
+        follows = F.col("day_before").isin(arrived)
+        stale = sorted({*arrived, *(r.day for r in lasts.where(follows).select("day").distinct().collect())})
+        # A flow's run before a relabelled day is added where its own day isn't relabelled.
+        seed = (lasts.where(F.col("day").isin(stale) & ~F.col("day_before").isin(stale))
+                .select("flow", "before.*", "day").withColumn("_seed", F.lit(True)))
+        recent = stored.where(F.col("day").isin(stale)).withColumn("_seed", F.lit(False))
+        replace_days(run_transitions(recent.unionByName(seed)).where(~F.col("_seed")).drop("_seed"), labels_path)
 
     foreach_batch(spark, file_stream(spark, landing, FLOW_RUNS_SCHEMA), f"{store_dir}/_progress", handle)
     return spark.read.parquet(labels_path).select("event_id", "flow", "ts", "status", "previous_status", "transition")

@@ -67,3 +67,24 @@ def test_run_labels_survive_a_failed_write(spark, fail_once):
         labels()
     got = labels()
     assert (got[2], got[3]) == ("newly_failing", "still_failing") and len(got) == 3
+
+
+def test_a_late_run_rewrites_its_day_and_the_next_one_only(spark):
+    landing, store = fresh_dir(spark, "landing"), fresh_dir(spark, "labels")
+
+    def arrive(*runs):
+        rows = [(event_id, dt.datetime(2025, 3, day, 12), kind, f'{{"data": {{"flow": "{flow}"}}}}')
+                for event_id, day, flow, kind in runs]
+        spark.createDataFrame(rows, jobs.FLOW_RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        labels = {r.event_id: r.transition for r in jobs.stream_run_status_transitions(spark, landing, store).collect()}
+        files = {}
+        for file in spark.read.parquet(f"{store}/labels").inputFiles():
+            files.setdefault(int(file.split("day=2025-03-")[1][:2]), set()).add(file)
+        return labels, files
+
+    good, bad = "FlowRunSuccess", "FlowRunError"
+    before, old = arrive((1, 1, "a", good), (2, 4, "a", good), (3, 6, "a", good), (4, 3, "b", bad), (5, 4, "b", bad), (6, 7, "b", good))
+    after, new = arrive((7, 2, "a", bad))
+    assert (before[2], after[2], after[7]) == ("still_ok", "recovered", "newly_failing")
+    assert {k: v for k, v in after.items() if k not in (2, 7)} == {k: v for k, v in before.items() if k != 2}
+    assert {day for day in new if new[day] != old.get(day)} == {2, 4}
