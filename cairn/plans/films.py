@@ -457,3 +457,29 @@ def distinct_language_total_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def report_headline_figures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_headline_figures(*_raw(spark, tables_dir))
+
+
+def theme_words_by_decade(films: DataFrame, words: int = 20) -> DataFrame:
+    """The ``words`` that set each decade's film overviews apart from those of all other decades.
+
+    A film counts once for each word of four or more letters in its overviews. A word's lead
+    is the share of the decade's films that have it, minus its share of all other films.
+    Leads are compared as whole numbers, so equal ones are ordered by word.
+    """
+    told = dated_films(films).where(F.col("overview").rlike(r"\S")).select("id", decade("release_date").alias("decade"), "overview")
+    totals = told.groupBy("decade").agg(F.count_distinct("id").alias("total")).withColumn(
+        "others", F.sum("total").over(Window.partitionBy()) - F.col("total"))
+    found = F.array_distinct(F.transform(F.regexp_extract_all("overview", F.lit(r"(\p{L}{4,})")), F.lower))
+    counts = told.select("id", "decade", F.explode(found).alias("word")).distinct().groupBy("decade", "word").agg(
+        F.count("*").alias("films"))
+    elsewhere = F.sum("films").over(Window.partitionBy("word")) - F.col("films")
+    rows = counts.withColumn("elsewhere", elsewhere).join(bounded_broadcast(totals), "decade")
+    lead = F.col("films") * F.greatest("others", F.lit(1)) - F.col("elsewhere") * F.col("total")
+    rank = F.row_number().over(Window.partitionBy("decade").orderBy(F.desc("lead"), "word"))
+    return rows.withColumn("lead", lead).where("lead > 0").withColumn("word_rank", rank).where(F.col("word_rank") <= words).select(
+        "decade", "word_rank", "word", "films", (F.col("films") / F.col("total")).alias("share"),
+        F.when(F.col("others") > 0, F.col("elsewhere") / F.col("others")).otherwise(0.0).alias("other_share"))
+
+
+def theme_words_by_decade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return theme_words_by_decade(read_films(spark, tables_dir))

@@ -167,6 +167,21 @@ best AS (SELECT rid, string_agg(sent, ' ' ORDER BY pos) AS summary FROM ranked W
 SELECT f.id, CASE WHEN f.overview IS NULL THEN NULL ELSE coalesce(best.summary, '') END AS overview_summary
 FROM f LEFT JOIN best ON best.rid = f.rid"""
 
+THEME_WORDS_BY_DECADE = rf"""WITH {DATED},
+told AS (SELECT id, CAST(floor(year(rd) / 10) * 10 AS BIGINT) AS decade, overview
+         FROM dated WHERE rd IS NOT NULL AND regexp_matches(overview, '\S')),
+words AS (SELECT DISTINCT id, decade, lower(unnest(regexp_extract_all(overview, '\p{{L}}{{4,}}'))) AS word FROM told),
+t AS (SELECT decade, count(DISTINCT id) AS total FROM told GROUP BY decade),
+n AS (SELECT decade, word, count(*) AS films FROM words GROUP BY decade, word),
+w AS (SELECT word, sum(films) AS everywhere FROM n GROUP BY word),
+x AS (SELECT n.*, total, everywhere - films AS elsewhere, (SELECT sum(total) FROM t) - total AS others
+      FROM n JOIN t USING (decade) JOIN w USING (word)),
+r AS (SELECT *, CASE WHEN others > 0 THEN films * others - elsewhere * total ELSE films END AS lead FROM x),
+k AS (SELECT *, row_number() OVER (PARTITION BY decade ORDER BY lead DESC, word) AS word_rank FROM r WHERE lead > 0)
+SELECT decade, CAST(word_rank AS INT) AS word_rank, word, films, films / total AS share,
+       CASE WHEN others > 0 THEN CAST(elsewhere AS DOUBLE) / CAST(others AS DOUBLE) ELSE 0.0::DOUBLE END AS other_share
+FROM k WHERE word_rank <= 20"""
+
 ORACLES = {
     "map_genres": MAP_GENRES,
     "mapped_passthrough": MAPPED_PASSTHROUGH,
@@ -187,5 +202,6 @@ ORACLES = {
     "language_share": LANGUAGE_SHARE,
     "distinct_language_total": DISTINCT_LANGUAGE_TOTAL,
     "report_headline_figures": REPORT_HEADLINE_FIGURES,
+    "theme_words_by_decade": THEME_WORDS_BY_DECADE,
     "extractive_overview_summary": EXTRACTIVE_OVERVIEW_SUMMARY,
 }

@@ -28,6 +28,7 @@ JOBS = {
     "language_share": films.language_share_job,
     "distinct_language_total": films.distinct_language_total_job,
     "report_headline_figures": films.report_headline_figures_job,
+    "theme_words_by_decade": films.theme_words_by_decade_job,
     "extractive_overview_summary": films.extractive_overview_summary_job,
 }
 
