@@ -1,148 +1,158 @@
 """Collocations: phrases that occur more often than their parts suggest.
 
-Set-oriented mining. The occurrences of all groups of k words form a relation, sorted by
-place, and are stored. Joining it with itself where one occurrence begins a place after
-another gives the groups of k + 1 words, which are counted over the whole corpus. Only
-occurrences of frequent groups are extended further, as a phrase can't occur more often than
-its parts.
-
-A relation is kept in blocks of texts: an array names the group that begins at each place.
-Every end of a piece takes up a place of its own, so no group reaches across it. Blocks
-count their groups before anything is shuffled.
+A phrase can't occur more often than its parts, so most runs of words are ruled out before any
+text is shuffled. Spark adds up the occurrences of short codes of runs, first those of one and
+two words, then those of longer runs that consist of frequent pairs. The frequent codes are kept
+in a filter of fixed size. Different runs may share a code or a place in the filter, which lets a
+few rare ones through; the last step counts the remaining runs by their words.
+
+Every step reads the texts in blocks, each of which counts its own runs before it passes them on.
+No occurrence is stored, and a place in a text costs at most one small row for each length.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.llm.storage import Workspace
-from cairn.llm.words import batches_of, joined, pieces
+from cairn.llm.words import batches_of, joined, mixed, pieces, texts_of, word_hashes
 from cairn.session import ship_package
 
 BLOCK_BYTES = 4 << 20
+FILTER_BITS = 1 << 26
+HELD_PHRASES = 300_000
 
 _CUT = b"\xff"  # occurs in no UTF-8 text
 _CUTS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", _CUT * 10)
+_CUT_HASH = word_hashes([_CUT])[0]
+_BITMAP_BYTES = 4096  # of one bucket of Spark's bitmap functions
 _SALTS = 64
-_LONGER = "block long, places array<int>, groups array<struct<left:long,right:long,times:long>>"
-
-
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each block of texts: the word at each place, and the words with their numbers."""
-    task, number = TaskContext.get().partitionId(), count()
-    for batch in pieces(joined(batches, BLOCK_BYTES), BLOCK_BYTES):
-        new_code = count()
-        codes = defaultdict(lambda: defaultdict(new_code.__next__, {_CUT: -1}))
-        places = [np.empty(0, np.int32)]
-        for text, lang in zip(batch.column("text"), batch.column("lang")):
-            words = (text.as_py() or "").encode().lower().translate(_CUTS).replace(_CUT, b" \xff ").split()
-            places.append(np.fromiter(map(codes[lang.as_py()].__getitem__, words), np.int32, len(words)))
-            places.append(np.array([-1], np.int32))
-        at = np.concatenate(places)
-        names = [(code, lang, word) for lang, known in codes.items() for word, code in known.items() if code >= 0]
-        order = np.argsort(np.array([code for code, _, _ in names], np.int64))
-        times = np.bincount(at[at >= 0], minlength=len(names))
-        yield _block(task << 32 | next(number), at, {
-            "lang": pa.array([names[i][1] for i in order], pa.string()),
-            "word": pa.array([names[i][2] for i in order], pa.binary()).cast(pa.string()), "times": pa.array(times, pa.int64())})
-
-
-def _block(block: int, at: np.ndarray, groups: dict[str, pa.Array]) -> pa.RecordBatch:
-    def whole(values: pa.Array) -> pa.ListArray:
-        return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-
-    entries = pa.StructArray.from_arrays([*groups.values()], names=[*groups])
-    return pa.RecordBatch.from_arrays(
-        [pa.array([block]), whole(pa.array(at, pa.int32())), whole(entries)], ["block", "places", "groups"])
-
-
-def _extended(relation: pa.Table, frequent: pa.Table) -> pa.Table:
-    """The relation of a block joined with itself at adjacent places, where both groups are frequent."""
-    schema = pa.schema([("block", pa.int64()), ("places", pa.list_(pa.int32())), ("groups", pa.list_(pa.struct(
-        [("left", pa.int64()), ("right", pa.int64()), ("times", pa.int64())])))])
-    if not relation.num_rows or not frequent.num_rows:
-        return schema.empty_table()
-    at = relation["places"].combine_chunks().flatten().to_numpy()
-    code = frequent["code"].to_numpy()
-    ids = np.full(max(at.max(), code.max()) + 2, -1, np.int64)  # the last one is for places without a group
-    ids[code] = frequent["id"].to_numpy()
-    known = ids[at] >= 0
-    begins = np.flatnonzero(known[:-1] & known[1:])
-    pairs, group, times = np.unique(at[begins].astype(np.int64) * len(ids) + at[begins + 1], return_inverse=True, return_counts=True)
-    after = np.full(len(at), -1, np.int32)
-    after[begins] = group
-    columns = {"left": ids[pairs // len(ids)], "right": ids[pairs % len(ids)], "times": times}
-    made = _block(relation["block"][0].as_py(), after, {k: pa.array(v, pa.int64()) for k, v in columns.items()})
-    return pa.Table.from_batches([made]).cast(schema)
-
-
-def _longer(relation: DataFrame, frequent: DataFrame, keys: list[str]) -> DataFrame:
-    """The relation of groups that are one word longer."""
-    known = _counted(relation, keys).join(frequent, keys).select(F.col("block").alias("of_block"), "code", "id")
-    return relation.select("block", "places").groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(_extended, _LONGER)
-
-
-def _counted(relation: DataFrame, keys: list[str]) -> DataFrame:
-    """(block, code, keys, times) of the groups in all blocks."""
-    return relation.select("block", F.posexplode("groups").alias("code", "group")).select(
-        "block", "code", *(F.col(f"group.{k}").alias(k) for k in [*keys, "times"]))
-
-
-def _last(values: str) -> Column:
-    return F.element_at(values, -1)
 
 
-def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5) -> tuple[DataFrame, DataFrame]:
-    """All phrases of ``docs`` (text, lang) with at least ``min_count`` occurrences, and (lang, n), the words of each language.
+class _Block:
+    """The words of some texts, with a cut between pieces and after each text."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self.langs = batch.column("lang").to_pylist()
+        self.words, sizes = [], []
+        for text in texts_of(batch, "text"):
+            before = len(self.words)
+            self.words += (text or b"").lower().translate(_CUTS).replace(_CUT, b" \xff ").split()
+            self.words.append(_CUT)
+            sizes.append(len(self.words) - before)
+        self.text_at = np.repeat(np.arange(len(sizes)), sizes)
+
+    def runs(self, max_words: int, known: np.ndarray | None = None, tested: int = 0) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For 1, 2, ... words: the hash of the run that begins at each place, and whether it may be frequent.
+
+        Runs of up to ``tested`` words must be in the filter ``known``, and so must all parts of a longer one.
+        """
+        hashes = word_hashes(self.words)
+        possible = hashes != _CUT_HASH
+        run = np.array([xxhash.xxh3_64_intdigest(lang) for lang in self.langs], np.uint64)[self.text_at]
+        for length in range(1, max_words + 1):
+            if length > 1:
+                possible = possible[:-1] & possible[1:]
+            run = mixed(run[:len(possible)] * np.uint64(0x9E3779B97F4A7C15) + hashes[length - 1:])
+            if length <= tested:
+                slot = _codes(run) % np.uint32(8 * len(known))
+                possible = possible & (known[slot >> 3] >> (slot & 7) & 1).astype(bool)
+            yield length, run, possible
+
+
+def _codes(runs: np.ndarray) -> np.ndarray:
+    return (runs >> np.uint64(32)).astype(np.uint32)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+    return map(_Block, pieces(joined(batches, BLOCK_BYTES), BLOCK_BYTES))
+
+
+def _coded(batches: Iterator[pa.RecordBatch], shortest: int, longest: int, known: Broadcast | None) -> Iterator[pa.RecordBatch]:
+    """(code, times) of the runs in each block whose shorter parts are known."""
+    for block in _blocks(batches):
+        runs = block.runs(longest, known and known.value, shortest - 1)
+        codes, times = np.unique(np.concatenate([_codes(run[possible]) for length, run, possible in runs if length >= shortest]),
+                                 return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int32)), pa.array(times.astype(np.int32))], ["code", "times"])
+
+
+def _spelled(batches: Iterator[pa.RecordBatch], max_words: int, known: Broadcast, most: int) -> Iterator[pa.RecordBatch]:
+    """(lang, phrase, times) of the known runs, added up until ``most`` phrases are held; the empty phrase occurs at every word."""
+    held = defaultdict(lambda: defaultdict(int))
+    for block in _blocks(batches):
+        words, langs = block.words, block.langs
+        is_word = np.fromiter((word != _CUT for word in words), bool, len(words))
+        for text, n in enumerate(np.bincount(block.text_at[is_word], minlength=len(langs)).tolist()):
+            if n:
+                held[langs[text]][b""] += n
+        for length, run, possible in block.runs(max_words, known.value, max_words):
+            at = np.flatnonzero(possible)
+            _, first, times = np.unique(run[at], return_index=True, return_counts=True)
+            first = at[first]
+            for text, i, n in zip(block.text_at[first].tolist(), first.tolist(), times.tolist()):
+                held[langs[text]][b" ".join(words[i:i + length])] += n
+        if sum(map(len, held.values())) >= most:
+            yield _counts(held)
+            held.clear()
+    yield _counts(held)
+
+
+def _counts(held: dict[str, dict[bytes, int]]) -> pa.RecordBatch:
+    langs = pa.array([lang for lang, phrases in held.items() for _ in phrases], pa.string())
+    phrases = pa.array([phrase for phrases in held.values() for phrase in phrases], pa.binary()).cast(pa.string())
+    times = pa.array([n for phrases in held.values() for n in phrases.values()], pa.int64())
+    return pa.RecordBatch.from_arrays([langs, phrases, times], ["lang", "phrase", "times"])
+
+
+def _filter(runs: DataFrame, min_count: int) -> np.ndarray:
+    """A bitmap of ``FILTER_BITS`` with the codes that occur at least ``min_count`` times."""
+    slot = F.pmod(F.col("code").cast("long"), F.lit(FILTER_BITS)) + 1  # Spark's buckets begin at 1
+    frequent = runs.groupBy("code").agg(F.sum("times").alias("times")).where(F.col("times") >= min_count)
+    buckets = frequent.select(F.bitmap_bucket_number(slot).alias("bucket"), F.bitmap_bit_position(slot).alias("bit")).repartition(
+        "bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    bitmap = np.zeros((FILTER_BITS // 8 // _BITMAP_BYTES, _BITMAP_BYTES), np.uint8)
+    for bucket, bits in buckets.toLocalIterator():
+        bitmap[bucket - 1] = np.frombuffer(bits, np.uint8)
+    return bitmap.reshape(-1)
 
-    Columns: lang, phrase, heads and tails, which count the occurrences of its first and of its last
-    1, 2, ... words, itself included, and closed: no longer phrase occurs as often around it.
-    """
-    ship_package(docs.sparkSession)
-    work = Workspace(docs.sparkSession, "phrases")
+
+def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5) -> tuple[DataFrame, DataFrame]:
+    """(lang, phrase, a), all phrases of ``docs`` (text, lang) with a >= ``min_count`` occurrences, and (lang, n), each language's words."""
+    spark = docs.sparkSession
+    ship_package(spark)
     texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    with batches_of(docs.sparkSession, 1_000):
-        relation = work.store(texts.mapInArrow(
-            _words, "block long, places array<int>, groups array<struct<lang:string,word:string,times:long>>"))
-    keys, found, shorter = ["lang", "word"], [], None
-    sizes = work.store(_counted(relation, keys).groupBy("lang").agg(F.sum("times").alias("n")))
-    for length in range(1, max_words + 1):
-        frequent = work.store(_counted(relation, keys).groupBy(*keys).agg(F.sum("times").alias("a")).where(F.col("a") >= min_count).select(
-            F.monotonically_increasing_id().alias("id"), *keys, "a"))
-        if length == 1:
-            phrases = frequent.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"),
-                                      F.array("a").alias("heads"), F.array("a").alias("tails"))
-        else:
-            left = shorter.select(F.col("id").alias("left"), "lang", "phrase", "heads")
-            right = shorter.select(F.col("id").alias("right"), "last", "tails")
-            phrases = work.store(frequent.join(left, "left").join(right, "right").select(
-                "id", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "last",
-                F.array_append("heads", F.col("a")).alias("heads"), F.array_append("tails", F.col("a")).alias("tails"), "left", "right"))
-            a = _last("heads")
-            inside = phrases.select(F.explode(F.array(
-                F.when(a == F.get("heads", F.size("heads") - 2), F.col("left")),
-                F.when(a == F.get("tails", F.size("tails") - 2), F.col("right")))).alias("id")).where("id IS NOT NULL").distinct()
-            found[-1] = found[-1].join(inside.withColumn("open", F.lit(True)), "id", "left")
-        found.append(phrases)
-        shorter = phrases
-        if length < max_words:
-            longer = work.store(_longer(relation, frequent.select("id", *keys), keys))
-            work.drop(relation)
-            relation, keys = longer, ["left", "right"]
-    found[-1] = found[-1].withColumn("open", F.lit(None).cast("boolean"))
-    columns = ["lang", "phrase", "heads", "tails", F.col("open").isNull().alias("closed")]
-    out = found[0].select(columns)
-    for phrases in found[1:]:
-        out = out.unionByName(phrases.select(columns))
-    return out, sizes
+    with batches_of(spark, 1_000):
+        known, shared = np.zeros(FILTER_BITS // 8, np.uint8), None
+        for shortest, longest in ((1, min(2, max_words)), (3, max_words)):
+            if shortest <= longest:
+                coded = partial(_coded, shortest=shortest, longest=longest, known=shared)
+                known = known | _filter(texts.mapInArrow(coded, "code int, times int"), min_count)
+                shared = spark.sparkContext.broadcast(known)
+        spelled = texts.mapInArrow(partial(_spelled, max_words=max_words, known=shared, most=HELD_PHRASES),
+                                   "lang string, phrase string, times long")
+        counts = Workspace(spark, "phrases").store(spelled.groupBy("lang", "phrase").agg(F.sum("times").alias("a")).where(
+            (F.col("a") >= min_count) | (F.col("phrase") == "")))
+    return counts.where("phrase != ''"), counts.where("phrase = ''").select("lang", F.col("a").alias("n"))
+
+
+def _cuts(phrases: DataFrame) -> DataFrame:
+    """(lang, phrase, a, size, k, left, right, l, r): each phrase cut after its first k words, with the occurrences of both parts."""
+    cuts = phrases.withColumn("words", F.split("phrase", " ")).where("size(words) > 1").select(
+        "lang", "phrase", "a", F.size("words").alias("size"), F.expr("""inline(transform(sequence(1, size(words) - 1), k -> struct(
+            k, array_join(slice(words, 1, k), ' ') AS left, array_join(slice(words, k + 1, size(words)), ' ') AS right)))"""))
+    for part, times in (("left", "l"), ("right", "r")):
+        cuts = cuts.join(phrases.select("lang", F.col("phrase").alias(part), F.col("a").alias(times)), ["lang", part])
+    return cuts
 
 
 def strongest_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5, top: int = 2_000) -> DataFrame:
@@ -155,13 +165,16 @@ def strongest_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5,
     phrase. Repeated rows count each time. Columns: lang, rank, phrase, a, l, r, n, score.
     """
     phrases, sizes = frequent_phrases(docs, min_count, max_words)
-    cuts = F.expr("""array_min(transform(sequence(1, size(heads) - 1), k -> named_struct(
-        'score', (1000BD * CAST(element_at(heads, -1) AS decimal(17, 0)) * CAST(n AS decimal(17, 0)))
-                 div (CAST(heads[k - 1] AS decimal(18, 0)) * CAST(tails[size(heads) - k - 1] AS decimal(18, 0))),
-        'k', k, 'l', heads[k - 1], 'r', tails[size(heads) - k - 1])))""")
-    scored = phrases.where("closed AND size(heads) > 1").join(F.broadcast(sizes), "lang").select(
-        "lang", "phrase", _last("heads").alias("a"), "n", cuts.alias("cut")).select(
-        "lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    cuts = Workspace(docs.sparkSession, "phrase_cuts").store(_cuts(phrases))
+    inside = cuts.select("lang", F.explode(F.array(
+        F.when((F.col("k") == 1) & (F.col("r") == F.col("a")), F.col("right")),
+        F.when((F.col("k") == F.col("size") - 1) & (F.col("l") == F.col("a")), F.col("left")))).alias("phrase")).where(
+        "phrase IS NOT NULL").distinct()
+    score = F.expr("""(1000BD * CAST(a AS decimal(17, 0)) * CAST(n AS decimal(17, 0)))
+                      div (CAST(l AS decimal(18, 0)) * CAST(r AS decimal(18, 0)))""")
+    weakest = cuts.join(F.broadcast(sizes), "lang").groupBy("lang", "phrase", "a", "n").agg(
+        F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
+    scored = weakest.join(inside, ["lang", "phrase"], "left_anti").select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
     order = [F.desc("score"), F.desc("a"), "phrase"]
     # Ranked in parts first, so that no task meets all phrases of a language.
     part = F.pmod(F.xxhash64("phrase"), F.lit(_SALTS))

@@ -48,3 +48,24 @@ def test_no_texts_have_no_phrases(spark):
     docs = spark.createDataFrame([("a b", "en", "x")], "text string, lang string, block string")
     assert phrases.strongest_phrases(docs.limit(0)).collect() == []
     assert [tuple(r)[:4] for r in phrases.strongest_phrases(docs, 1).collect()] == [("en", 1, "a b", 1)]
+
+
+def test_shared_codes_and_early_counts_change_nothing(spark, monkeypatch):
+    """With a tiny filter and few held phrases, rare runs pass the filter and counts leave a task in parts."""
+    rng = np.random.default_rng(6)
+    rows = [(" ".join(f"w{n}" for n in rng.zipf(1.4, 60) % 500), "en") for _ in range(300)]
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(3)
+    monkeypatch.setattr(phrases, "FILTER_BITS", 1 << 15)
+    monkeypatch.setattr(phrases, "HELD_PHRASES", 10)
+    assert sorted(tuple(r) for r in phrases.strongest_phrases(docs, 5).collect()) == counted(rows, 5, 2_000)
+
+
+def test_only_frequent_phrases_are_stored(spark):
+    """What is kept on disk doesn't grow with the places where frequent words meet."""
+    rng = np.random.default_rng(7)
+    rows = [(" ".join(f"w{n}" for n in rng.integers(0, 40, 400)), "en") for _ in range(100)]
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(3)
+    found, sizes = phrases.frequent_phrases(docs, 100)
+    assert sizes.collect() == [("en", 40_000)]
+    assert {len(r.phrase.split()) for r in found.collect()} == {1}
+    assert sum(len(spark.read.parquet(file).take(50)) for file in found.inputFiles()) == 41
