@@ -9,8 +9,8 @@ The join works on groups of similar documents instead of single ones:
    sets must share one of these. The order changes the amount of work, never the result.
 3. *Groups.* Each text is compared with the texts it shares most of its prefix with.
    Verified links form the groups, so that thousands of near copies become one.
-4. *Matrix.* A row of the matrix is an n-gram with the groups that hold it. Joined with the
-   texts of other groups, it bounds how much any member of a group can overlap with a text.
+4. *Matrix.* A row of the matrix is an n-gram with the groups that hold it. Texts meet the groups
+   with which they share one early enough; all they share then bounds how much any member can overlap.
 5. *Opening.* Only groups whose bound suffices are opened: their members are bounded one by
    one, and what remains is verified on whole texts.
 
@@ -125,22 +125,43 @@ def _leaders(postings: DataFrame) -> DataFrame:
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def _across_groups(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of texts in different groups that may link, by the token-group matrix."""
+def _grouped(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The n-grams of each text with its group; ``reach`` / ``percent`` is the largest size of a text that can share this n-gram first."""
     rows = postings.join(groups, postings.rep == groups.node, "left").select(
-        "key", "rep", "n", "top", "len", F.coalesce("component", "rep").alias("grp"))
+        "key", "rep", "n", "top", "len", F.coalesce("component", "rep").alias("grp"),
+        ((100 + percent) * (F.col("n") - F.col("place")) - percent * F.col("n")).alias("reach"))
     sizes = rows.select("grp", "rep", "n", "top").distinct().groupBy("grp").agg(
         F.count("*").alias("members"), F.min("n").alias("least_n"), F.max("n").alias("most_n"), F.min("top").alias("least_top"))
-    rows = rows.join(sizes, "grp")
-    matrix = rows.groupBy("key", F.col("grp").alias("other")).agg(
-        *(F.first(c).alias(f"other_{c}") for c in ("members", "least_n", "most_n", "least_top")))
+    return rows.join(sizes, "grp")
+
+
+def _matrix(rows: DataFrame) -> DataFrame:
+    """Each n-gram with the groups that hold it."""
+    return rows.groupBy("key", F.col("grp").alias("other")).agg(
+        F.max("reach").alias("other_reach"), *(F.first(c).alias(f"other_{c}") for c in ("members", "least_n", "most_n", "least_top")))
+
+
+def _met(rows: DataFrame, matrix: DataFrame, percent: int) -> DataFrame:
+    """(rep, other): texts with the groups that share an n-gram early enough to hold a similar text.
+
+    All that two texts share comes no earlier than the first n-gram they share, so enough of both must
+    follow it. A passage that many different texts end with is thus no reason to compare them.
+    """
     # Texts of the smaller group ask; the larger group is opened.
     asks = (F.struct("members", "grp") < F.struct("other_members", "other")) & (
         F.col("n") * percent <= F.col("other_most_n") * 100) & (F.col("other_least_n") * percent <= F.col("n") * 100)
+    early = (F.col("other_least_n") * percent <= F.col("reach")) & (F.col("n") * percent <= F.col("other_reach"))
+    return rows.join(matrix, "key").where(asks & early).select("rep", "other").distinct()
+
+
+def _across_groups(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of texts in different groups that may link, by the token-group matrix."""
+    rows = _grouped(postings, groups, percent)
+    matrix = _matrix(rows)
     nearest = F.greatest(F.col("other_least_n"), F.ceil(F.col("n") * percent / 100))
     bound = (F.col("top") > F.col("other_least_top")) | (
         F.col("n") - F.col("len") + F.col("shared") >= _needed(F.col("n"), nearest, percent))
-    opened = rows.join(matrix, "key").where(asks).groupBy("rep", "other").agg(
+    opened = rows.join(_met(rows, matrix, percent), "rep").join(matrix, ["key", "other"]).groupBy("rep", "other").agg(
         F.count("*").alias("shared"), *(F.first(c).alias(c) for c in ("n", "top", "len", "other_least_n", "other_least_top"))
     ).where(bound).select("rep", "other")
     asking = rows.select("rep", "key", "n", "top", "len").join(opened, "rep")
@@ -180,10 +201,10 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     known = sets.where("n > 0 AND doc_id IS NOT NULL")
     same_key = Window.partitionBy("key")
     # Most n-grams stand in one text only, so just they and the texts' ids are shuffled to find the others.
-    shared = reps.select("rep", F.explode("prefix").alias("key")).select(
+    shared = reps.select("rep", F.posexplode("prefix").alias("place", "key")).select(
         "*", F.min("rep").over(same_key).alias("first"), F.max("rep").over(same_key).alias("last")).where("first < last")
     sizes = reps.select("rep", "n", F.element_at("prefix", -1).alias("top"), F.size("prefix").cast("long").alias("len"))
-    postings = work.store(shared.join(sizes, "rep").select("rep", "n", "top", "len", "key", "first", "last"))
+    postings = work.store(shared.join(sizes, "rep").select("rep", "n", "top", "len", "place", "key", "first", "last"))
     work.drop(reps)
 
     near = _verified(_leaders(postings), texts, width, percent, work)

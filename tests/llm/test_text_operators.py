@@ -23,6 +23,15 @@ def docs(spark):
     return spark.createDataFrame(rows, SCHEMA)
 
 
+def test_texts_meet_only_over_ngrams_that_leave_room_for_a_link(spark):
+    # Two texts of 46 n-grams link with 41 in common: an n-gram at place 5 leaves that many, one at place 6 does not.
+    places = [(1, 5, 7), (2, 5, 7), (3, 6, 8), (4, 6, 8), (5, 5, 9), (6, 6, 9)]
+    postings = spark.createDataFrame([(rep, 46, 99, 10, place, key) for rep, place, key in places],
+                                     "rep long, n long, top long, len long, place int, key long")
+    rows = ngram_join._grouped(postings, spark.createDataFrame([], "node long, component long"), 80)
+    assert [tuple(r) for r in ngram_join._met(rows, ngram_join._matrix(rows), 80).collect()] == [(1, 2)]
+
+
 def test_similar_texts_share_the_smallest_id(docs):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.link_documents(docs).collect()}
     assert got == {1: (56, 1), 2: (56, 1), 3: (56, 1), 4: (0, 4), 5: (0, 5), 6: (0, 6), 7: (1, 7), 8: (1, 7), 9: (1, 9)}
