@@ -160,16 +160,20 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _matched(docs: DataFrame, items: DataFrame, window: int, column: str) -> DataFrame:
-    """``docs`` with what ``find_contamination`` finds, as one struct in the new ``column``."""
+def _matched(docs: DataFrame, items: DataFrame, window: int, column: str, max_coverage: float = 0) -> DataFrame:
+    """``docs`` with what ``find_contamination`` finds, as one struct in the new ``column``.
+
+    The struct also has the text ``rest`` that is left without the hits, if there are any and they
+    cover at most ``max_coverage`` of the words.
+    """
     spark = docs.sparkSession
     ship_package(spark)
-    found = docs.withColumn(column, F.lit(None).cast("struct<n_words: long, hits: array<long>, items: array<string>>"))
+    found = docs.withColumn(column, F.lit(None).cast("struct<n_words: long, hits: array<long>, items: array<string>, rest: string>"))
     work = Workspace(spark, "contamination")
     for number, automaton in enumerate(item_blocks(items, window)):
         shared = spark.sparkContext.broadcast(automaton)
 
-        @F.pandas_udf("n_words long, hits array<long>, items array<string>")
+        @F.pandas_udf("n_words long, hits array<long>, items array<string>, rest string")
         def match(texts: pd.Series, hits: pd.Series, ids: pd.Series) -> pd.DataFrame:
             rows = []
             for text, before, known in zip(texts, hits, ids):
@@ -178,12 +182,15 @@ def _matched(docs: DataFrame, items: DataFrame, window: int, column: str) -> Dat
                 if before is not None and len(before):
                     spans = _merged([*spans, *zip(before[::2].tolist(), before[1::2].tolist())])
                 known = () if known is None else known
-                rows.append((len(words), [x for span in spans for x in span], sorted({x or "" for x in matched} | {*known})))
-            return pd.DataFrame(rows, columns=["n_words", "hits", "items"])
+                places = [x for span in spans for x in span]
+                cut = 0 < sum(last - first for first, last in spans) <= len(words) * max_coverage
+                rows.append((len(words), places, sorted({x or "" for x in matched} | {*known}), cut_words(text, places).decode() if cut else None))
+            return pd.DataFrame(rows, columns=["n_words", "hits", "items", "rest"])
 
         if number:  # Stored in between, so that a task holds one automaton at a time.
             found = work.store(found)
-        found = found.withColumn(column, match(F.col("text").cast("binary"), f"{column}.hits", f"{column}.items"))
+        # Spark repeats a deterministic function for a filter on its result, with a second Python worker in each task.
+        found = found.withColumn(column, match.asNondeterministic()(F.col("text").cast("binary"), f"{column}.hits", f"{column}.items"))
     return found
 
 
@@ -196,7 +203,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> D
     """
     kept = docs.drop("n_words", "hits", "items")
     column = unused(kept, "found")
-    return _matched(kept, items, window, column).select(*kept.columns, f"{column}.*")
+    return _matched(kept, items, window, column).select(*kept.columns, *(f"{column}.{c}" for c in ("n_words", "hits", "items")))
 
 
 def hit_words(hits: str) -> Column:
@@ -221,14 +228,7 @@ def remove_contamination(docs: DataFrame, items: DataFrame, window: int = 10, ma
     All others keep their columns; texts without a match stay as they are.
     """
     column = unused(docs, "found")
-    found = _matched(docs, items, window, column)
-
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, hits: pd.Series) -> pd.Series:
-        return pd.Series([cut_words(t, h.tolist()).decode() for t, h in zip(texts, hits)], dtype=object)
-
-    hits = f"{column}.hits"
-    hit = F.size(hits) > 0
-    clean = found.where(~hit).select(docs.columns)
-    leaked = found.where(hit & (hit_words(hits) <= F.col(f"{column}.n_words") * max_coverage))
-    return clean.unionByName(leaked.withColumn("text", cut(F.col("text").cast("binary"), hits)).select(docs.columns))
+    found = _matched(docs, items, window, column, max_coverage)
+    rest = F.col(f"{column}.rest")
+    kept = found.where((F.size(f"{column}.hits") == 0) | rest.isNotNull())
+    return kept.withColumn("text", F.coalesce(rest, "text")).select(docs.columns)

@@ -49,6 +49,12 @@ def test_benchmark_passages_are_found_and_cut(spark, docs):
     assert clean[1].split() == WORDS[:5] + WORDS[20:] and clean[9] == "x " * 5000 and 7 not in clean
 
 
+def test_texts_are_matched_and_cut_in_one_pass(spark, docs):
+    items = spark.createDataFrame([(1, " ".join(WORDS[5:20]))], "item_id long, text string")
+    plan = decontamination.remove_contamination(docs, items)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_rounding_keeps_the_sum_of_words():
     rng = np.random.default_rng(1)
     sizes = np.sort(rng.integers(1, 1000, 500))[::-1].astype(float)
