@@ -116,6 +116,21 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int, work
     return links
 
 
+def _postings(reps: DataFrame) -> DataFrame:
+    """The n-grams that two or more texts of ``reps`` (rep, n, prefix) have in their prefixes, a row for each text.
+
+    ``first`` is the text with fewest n-grams before this one. Common n-grams come late, so among near
+    copies it is the one with the fewest changes, to which more of the others link than to any other.
+    """
+    same_key = Window.partitionBy("key")
+    # Most n-grams stand in one text only, so just they and the texts' ids are shuffled to find the others.
+    shared = reps.select("rep", F.posexplode("prefix").alias("place", "key")).select(
+        "*", F.min(F.struct("place", "rep")).over(same_key)["rep"].alias("first"), F.max("rep").over(same_key).alias("last"),
+        F.min("rep").over(same_key).alias("least")).where("least < last")
+    sizes = reps.select("rep", "n", F.element_at("prefix", -1).alias("top"), F.size("prefix").cast("long").alias("len"))
+    return shared.join(sizes, "rep").select("rep", "n", "top", "len", "place", "key", "first", "last")
+
+
 def _leaders(postings: DataFrame) -> DataFrame:
     """For each text, at most two texts that come first or last at a third or more of its prefix."""
     best = Window.partitionBy("a").orderBy(F.desc("shared"), "b")
@@ -199,12 +214,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         F.min("doc_id").alias("rep"), F.first("n").alias("n"), F.first("prefix").alias("prefix")).drop("digest"))
     work.drop(prefixes)
     known = sets.where("n > 0 AND doc_id IS NOT NULL")
-    same_key = Window.partitionBy("key")
-    # Most n-grams stand in one text only, so just they and the texts' ids are shuffled to find the others.
-    shared = reps.select("rep", F.posexplode("prefix").alias("place", "key")).select(
-        "*", F.min("rep").over(same_key).alias("first"), F.max("rep").over(same_key).alias("last")).where("first < last")
-    sizes = reps.select("rep", "n", F.element_at("prefix", -1).alias("top"), F.size("prefix").cast("long").alias("len"))
-    postings = work.store(shared.join(sizes, "rep").select("rep", "n", "top", "len", "place", "key", "first", "last"))
+    postings = work.store(_postings(reps))
     work.drop(reps)
 
     near = _verified(_leaders(postings), texts, width, percent, work)

@@ -32,6 +32,16 @@ def test_texts_meet_only_over_ngrams_that_leave_room_for_a_link(spark):
     assert [tuple(r) for r in ngram_join._met(rows, ngram_join._matrix(rows), 80).collect()] == [(1, 2)]
 
 
+def test_the_least_changed_copy_leads_its_group(spark):
+    # Text 5 begins with n-grams that all copies have; the others have some of their own first.
+    reps = spark.createDataFrame([(1, 9, [11, 12, 70, 71]), (5, 9, [70, 71, 72, 73]), (9, 9, [13, 70, 71, 72])],
+                                 "rep long, n long, prefix array<long>")
+    rows = ngram_join._postings(reps).collect()
+    assert {r["first"] for r in rows} == {5}
+    assert sorted((r.key, r.rep, r.place, r.last) for r in rows) == [
+        (70, 1, 2, 9), (70, 5, 0, 9), (70, 9, 1, 9), (71, 1, 3, 9), (71, 5, 1, 9), (71, 9, 2, 9), (72, 5, 2, 9), (72, 9, 3, 9)]
+
+
 def test_similar_texts_share_the_smallest_id(docs):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.link_documents(docs).collect()}
     assert got == {1: (56, 1), 2: (56, 1), 3: (56, 1), 4: (0, 4), 5: (0, 5), 6: (0, 6), 7: (1, 7), 8: (1, 7), 9: (1, 9)}
