@@ -30,6 +30,7 @@ from cairn.session import ship_package
 BLOCK_BYTES = 4 << 20
 FILTER_BITS = 1 << 26
 HELD_PHRASES = 300_000
+TASKS_PER_CORE = 2  # of the step that spells phrases
 
 _CUT = b"\xff"  # occurs in no UTF-8 text
 _CUTS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", _CUT * 10)
@@ -126,6 +127,17 @@ def _filter(runs: DataFrame, min_count: int) -> np.ndarray:
     return bitmap.reshape(-1)
 
 
+def _phrase_counts(texts: DataFrame, max_words: int, known: Broadcast) -> DataFrame:
+    """(lang, phrase, times) of the known runs, to be added up.
+
+    Nearly every task meets nearly every frequent phrase and passes it on. A few long tasks thus
+    pass on far fewer rows than many short ones.
+    """
+    few = texts.coalesce(TASKS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism)
+    return few.mapInArrow(partial(_spelled, max_words=max_words, known=known, most=HELD_PHRASES),
+                          "lang string, phrase string, times long")
+
+
 def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5) -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, a), all phrases of ``docs`` (text, lang) with a >= ``min_count`` occurrences, and (lang, n), each language's words."""
     spark = docs.sparkSession
@@ -138,9 +150,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5)
                 coded = partial(_coded, shortest=shortest, longest=longest, known=shared)
                 known = known | _filter(texts.mapInArrow(coded, "code int, times int"), min_count)
                 shared = spark.sparkContext.broadcast(known)
-        spelled = texts.mapInArrow(partial(_spelled, max_words=max_words, known=shared, most=HELD_PHRASES),
-                                   "lang string, phrase string, times long")
-        counts = Workspace(spark, "phrases").store(spelled.groupBy("lang", "phrase").agg(F.sum("times").alias("a")).where(
+        counts = Workspace(spark, "phrases").store(_phrase_counts(texts, max_words, shared).groupBy("lang", "phrase").agg(F.sum("times").alias("a")).where(
             (F.col("a") >= min_count) | (F.col("phrase") == "")))
     return counts.where("phrase != ''"), counts.where("phrase = ''").select("lang", F.col("a").alias("n"))
 

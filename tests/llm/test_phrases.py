@@ -69,3 +69,12 @@ def test_only_frequent_phrases_are_stored(spark):
     assert sizes.collect() == [("en", 40_000)]
     assert {len(r.phrase.split()) for r in found.collect()} == {1}
     assert sum(len(spark.read.parquet(file).take(50)) for file in found.inputFiles()) == 41
+
+
+def test_frequent_phrases_leave_few_tasks(spark):
+    """Many small parts of a corpus don't each pass on every phrase."""
+    docs = spark.createDataFrame([("a b c", "en")] * 80, "text string, lang string").repartition(80)
+    everything = spark.sparkContext.broadcast(np.full(1 << 10, 255, np.uint8))
+    rows = phrases._phrase_counts(docs, 3, everything).where("phrase = 'a b'").collect()
+    assert sum(r.times for r in rows) == 80
+    assert len(rows) <= phrases.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
